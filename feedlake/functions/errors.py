@@ -32,12 +32,6 @@ def attributes_to_rows(attributes: Column) -> Column:
     return F.coalesce(F.array_sort(F.map_entries(attributes)), F.array().cast(ATTRIBUTE_LIST))
 
 
-def utc_text(ts: Column, fmt: str) -> Column:
-    """``ts`` formatted as UTC wall-clock time, whatever the session time zone."""
-    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
-    return F.date_format(wall, fmt)
-
-
 def utf8_text(payload: Column) -> Column:
     """Bytes decoded as UTF-8, each invalid sequence replaced by U+FFFD; NULL stays NULL."""
     return F.make_valid_utf8(payload.cast("string"))

@@ -18,7 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedlake.functions.time import from_utc_text, utc_text
+
 BATCH_COLUMN = "batch_id"
+WINDOW_TIME_FORMAT = "yyyy-MM-dd'T'HH-mm-ss"
 
 
 def quote(name: str) -> str:
@@ -168,45 +171,77 @@ def write_windowed_text(
     *,
     window: str = "1 minute",
     shards: int = 1,
-    prefix: str = "output",
+    prefix: str = "output-",
     suffix: str = ".txt",
     key_cols: list[str] | None = None,
 ) -> DataFrame:
-    """Write a text column into files per time window: ``<folder>/window_start=<t>/<prefix>...<suffix>``.
+    """Write the first column as text lines, one file per time window and shard.
+
+    Rows go to shard ``hash(key_cols) mod shards`` of their window (``window`` long,
+    start inclusive, in UTC). Each file is named
+    ``<prefix><window start>-<shard>-of-<shards><suffix>`` directly under ``folder``.
+    Rows are repartitioned and sorted by (window, shard) and every task streams its
+    sorted rows into files, so no window is held in memory; names are deterministic,
+    so a retried task rewrites its own files instead of adding copies.
 
-    Rows of a window are spread over ``shards`` files by a hash of ``key_cols`` (all
-    columns by default). Files are renamed after the write so that their names carry
-    the prefix, window, shard and suffix; only names change on the driver, never data.
-    Returns one row per written file: window bounds, shard and file path.
+    Returns the manifest of written files: ``(window_start, window_end, shard, path, lines)``.
     """
     text_col = lines.columns[0]
     keys = key_cols or lines.columns
     w = F.window(F.col(time_col), window)
+    fmt = "yyyy-MM-dd'T'HH-mm-ss"
     framed = lines.select(
         F.col(text_col).cast("string").alias("value"),
-        F.date_format(w.start, "yyyy-MM-dd'T'HH-mm-ss").alias("window_start"),
-        F.pmod(F.xxhash64(*[F.col(c) for c in keys]), F.lit(shards)).alias("shard"),
+        utc_text(w.start, fmt).alias("window_start"),
+        utc_text(w.end, fmt).alias("window_end"),
+        F.pmod(F.xxhash64(*[F.col(c) for c in keys]), F.lit(shards)).cast("int").alias("shard"),
     )
-    (framed.repartition("window_start", "shard")
-        .write.mode("errorifexists").partitionBy("window_start", "shard").text(folder))
+    ordered = framed.repartition("window_start", "shard").sortWithinPartitions("window_start", "shard")
+    spec = (folder.rstrip("/"), prefix, suffix, shards)
+    manifest = ordered.mapInPandas(
+        lambda batches: _write_window_files(batches, *spec),
+        "window_start string, window_end string, shard int, path string, lines bigint",
+    )
+    written = manifest.collect()
     spark = lines.sparkSession
-    fs, root = _jfs(spark, folder)
-    written = []
-    for wdir in fs.listStatus(root):
-        if not wdir.isDirectory():
+    return spark.createDataFrame(written, manifest.schema).select(
+        from_utc_text(F.col("window_start"), fmt).alias("window_start"),
+        from_utc_text(F.col("window_end"), fmt).alias("window_end"),
+        "shard", "path", "lines",
+    )
+
+
+def _write_window_files(batches, folder: str, prefix: str, suffix: str, shards: int):
+    import pandas as pd
+    from pyarrow import fs as pafs
+
+    filesystem, base = pafs.FileSystem.from_uri(folder if "://" in folder else "file://" + folder)
+    filesystem.create_dir(base, recursive=True)
+    current, stream, count, meta = None, None, 0, None
+    done = []
+    for pdf in batches:
+        if pdf.empty:
             continue
-        wname = wdir.getPath().getName().split("=", 1)[1]
-        for sdir in fs.listStatus(wdir.getPath()):
-            if not sdir.isDirectory():
+        keys = list(zip(pdf["window_start"], pdf["shard"]))
+        start = 0
+        for i in range(1, len(pdf) + 1):
+            if i < len(pdf) and keys[i] == keys[start]:
                 continue
-            shard = int(sdir.getPath().getName().split("=", 1)[1])
-            files = [s.getPath() for s in fs.listStatus(sdir.getPath())
-                     if s.isFile() and not s.getPath().getName().startswith(("_", "."))]
-            for i, f in enumerate(sorted(files, key=lambda p: p.getName())):
-                part = "" if i == 0 else f"-part{i}"
-                target = f"{wdir.getPath().toString()}/{prefix}{wname}-{shard:05d}-of-{shards:05d}{part}{suffix}"
-                rename(spark, f.toString(), target)
-                written.append((wname, shard, target))
-            fs.delete(sdir.getPath(), True)
-    schema = "window_start string, shard int, path string"
-    return spark.createDataFrame(written, schema)
+            key = keys[start]
+            if key != current:
+                if stream is not None:
+                    stream.close()
+                    done.append((*meta, count))
+                name = f"{prefix}{key[0]}-{int(key[1]):05d}-of-{shards:05d}{suffix}"
+                path = f"{base}/{name}"
+                stream = filesystem.open_output_stream(path)
+                current, count = key, 0
+                meta = (key[0], pdf["window_end"].iloc[start], int(key[1]), f"{folder}/{name}")
+            chunk = pdf["value"].iloc[start:i]
+            stream.write(("".join(v + "\n" for v in chunk.fillna(""))).encode("utf-8"))
+            count += len(chunk)
+            start = i
+    if stream is not None:
+        stream.close()
+        done.append((*meta, count))
+    yield pd.DataFrame(done, columns=["window_start", "window_end", "shard", "path", "lines"])
