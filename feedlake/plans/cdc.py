@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedlake.operators import cdc
 from feedlake.session import run_folder, unique_name
 from feedlake.sources import sinks
-from feedlake.sources.tables import read_table
+from feedlake.sources.tables import read_query, read_table
 
 AS_OF = "2026-03-31"
 RETENTION_DAYS = 3
@@ -80,6 +80,17 @@ def cdc_merge_daily(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+ORDERS_BY_SYMBOL_SQL = (
+    "SELECT symbol, COUNT(*) AS orders, SUM(qty) AS qty FROM order_replica "
+    "WHERE status <> 'cancelled' GROUP BY symbol"
+)
+
+
+def read_query_source(spark: SparkSession, folder: str, query: str = ORDERS_BY_SYMBOL_SQL) -> DataFrame:
+    """The rows of a SQL query over the replica, passed to Spark SQL as written."""
+    return read_query(spark, query, {"order_replica": _replica(spark, folder)})
+
+
 def ensure_table(spark: SparkSession, folder: str) -> DataFrame:
     """Append all staged changes to a staging table partitioned by ingestion day,
     creating it on first use; returns rows per ingestion day read back from the table."""
