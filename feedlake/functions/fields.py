@@ -53,9 +53,24 @@ def float32_value(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("float").cast("string").try_cast("double"))
 
 
+def shortest_double(value: Column) -> Column:
+    """A 32-bit float as the double of its shortest decimal text (``25.1f`` gives ``25.1``)."""
+    return value.cast("float").cast("string").try_cast("double")
+
+
+def session_start_from_path(path: Column) -> Column:
+    """Midnight (``timestamp_ntz``) of the first ``yyyyMMdd`` run of digits in a file path;
+    NULL when there is none or it is not a calendar day."""
+    digits = F.regexp_extract(path, r"(\d{8})", 1)
+    return F.try_make_timestamp_ntz(
+        F.substring(digits, 1, 4).try_cast("int"), F.substring(digits, 5, 2).try_cast("int"),
+        F.substring(digits, 7, 2).try_cast("int"), F.lit(0), F.lit(0), F.lit(0),
+    )
+
+
 def session_date_from_path(path: Column) -> Column:
     """The first ``yyyyMMdd`` run of digits in a file path, as a date (NULL if none)."""
-    return F.try_to_date(F.regexp_extract(path, r"(\d{8})", 1), "yyyyMMdd")
+    return session_start_from_path(path).cast("date")
 
 
 def _re_escape(sep: str) -> str:

@@ -3,9 +3,9 @@
 A feed file is headerless, unquoted, comma-separated text whose lines follow one of
 several layouts chosen by the line's first character. :func:`tag_feed_lines` turns a
 DataFrame of lines into one typed record per line plus a routing tag and an error
-column, in a single projection: the input is scanned once, nothing is shuffled, and
-every expression stays inside whole-stage codegen. The other functions here are
-filters and projections over that tagged frame.
+column, in a chain of narrow projections: the input is scanned once, nothing is
+shuffled, and every expression stays inside whole-stage codegen. The other functions
+here are filters, projections and aggregations over that tagged frame.
 
 Rules, all applied per line:
 
@@ -32,11 +32,10 @@ from pyspark.sql import types as T
 
 from feedlake.functions import codes
 from feedlake.functions.fields import (
-    field,
-    float32_value,
-    is_decimal,
-    is_integer,
-    session_date_from_path,
+    DECIMAL_PATTERN,
+    INTEGER_PATTERN,
+    session_start_from_path,
+    shortest_double,
     split_fields,
     to_integer,
 )
@@ -115,9 +114,41 @@ DROPPED = "dropped"
 # Columns added by tag_feed_lines besides FEED_COLUMNS.
 ROUTE, ERROR, SESSION_DATE, EVENT_TIME = "route", "error_message", "session_date", "event_time"
 
-_INT64 = ("sequence_number", "order_reference_number")
-_INT32 = ("shares", "seconds", "millis")
-_DECIMALS = ("price", "total_imbalance", "market_imbalance")
+# Canonical order of the text fields a layout can carry.
+_FIELDS = (
+    "sequence_number", "order_reference_number", "exchange_code", "buy_sell_indicator", "shares",
+    "stock_symbol", "price", "seconds", "millis", "system_code", "quote_id", "total_imbalance",
+    "market_imbalance", "auction_type", "auction_time", "expected_sequence_number", "event_code",
+)
+
+# How numeric fields are read: 64-bit and 32-bit integers, and decimals held as 32-bit floats.
+_NUMERIC = {
+    "sequence_number": "bigint", "order_reference_number": "bigint",
+    "shares": "int", "seconds": "int", "millis": "int",
+    "price": "float", "total_imbalance": "float", "market_imbalance": "float",
+}
+
+
+def layout_pattern(layout: Layout) -> str:
+    """One regular expression a whole line of ``layout`` must match (trailing commas removed):
+    integers as sign and digits, decimals as decimal numbers, other fields anything
+    without a comma, at least ``min_fields`` fields, extra fields allowed."""
+    by_position = {p: name for name, p in layout.positions.items()}
+    pieces = []
+    for i in range(layout.min_fields):
+        kind = _NUMERIC.get(by_position.get(i, ""))
+        if kind in ("bigint", "int"):
+            pieces.append(INTEGER_PATTERN.strip("^$"))
+        elif kind == "float":
+            pieces.append(DECIMAL_PATTERN.strip("^$"))
+        else:
+            pieces.append("[^,]*")
+    return "^" + ",".join(pieces) + "(,.*)?$"
+
+
+def _lookup(layouts: dict[str, Layout], value) -> Column:
+    """Literal map: layout letter -> ``value(layout)``."""
+    return F.create_map(*[x for k, v in layouts.items() for x in (F.lit(k), value(v))])
 
 
 def tag_feed_lines(
@@ -133,15 +164,19 @@ def tag_feed_lines(
     ``session_date`` and ``event_time``; the input's own columns are kept in front.
 
     ``route`` is the layout letter, ``'empty'`` or ``'dropped'``. ``error_message`` is
-    NULL for a loadable line, and names the first failed rule for a reject (an empty
-    line, or a line of a known layout that breaks a rule). ``trimmed_type`` routes by
-    the whole first field with blanks removed instead of the first character.
-    ``session_date`` (``yyyy-MM-dd``) overrides the date taken from ``file_col``.
+    NULL for a loadable line, and names what failed for a reject (an empty line, too
+    few fields, or the fields that do not parse). ``trimmed_type`` routes by the whole
+    first field with blanks removed instead of the first character. ``session_date``
+    (``yyyy-MM-dd``) overrides the date taken from ``file_col``.
+
+    Per line the work is: strip trailing commas, split once, one regular expression
+    for the layout's whole field format, one cast per numeric field (which also checks
+    its range), and table lookups. Field-by-field diagnostics run only for rejects.
     """
     line = F.col(line_col)
-    parts = split_fields(line)
+    stripped = F.when(line.endswith(","), F.regexp_replace(line, ",+$", "")).otherwise(line)
     if trimmed_type:
-        code = F.trim(field(parts, 0))
+        code = F.trim(F.substring_index(line, ",", 1))
         route = F.when(code.isin(*layouts), code).otherwise(F.lit(DROPPED))
     else:
         code = F.substring(line, 1, 1)
@@ -151,98 +186,91 @@ def tag_feed_lines(
             .otherwise(F.lit(DROPPED))
         )
     if session_date is not None:
-        day = F.lit(session_date).cast("date")
+        day = F.lit(session_date).cast("date").cast("timestamp_ntz")
     elif file_col is not None:
-        day = session_date_from_path(F.col(file_col))
+        day = session_start_from_path(F.col(file_col))
     else:
         raise ValueError("give file_col or session_date")
 
     keep = [F.col(c) for c in lines.columns]
-    staged = lines.select(
-        *keep,
-        route.alias(ROUTE),
-        parts.alias("_parts"),
-        F.size(parts).alias("_n"),
-        day.alias(SESSION_DATE),
-    )
-
+    split = lines.select(*keep, route.alias(ROUTE), stripped.alias("_line"), day.alias("_midnight"))
     r = F.col(ROUTE)
-    parts_c = F.col("_parts")
-
-    def text(name: str) -> Column:
-        expr = None
-        for letter, layout in layouts.items():
-            if name in layout.positions:
-                value = field(parts_c, layout.positions[name])
-                expr = F.when(r == letter, value) if expr is None else expr.when(r == letter, value)
-        return F.lit(None).cast("string") if expr is None else expr
-
-    def min_fields() -> Column:
-        expr = None
-        for letter, layout in layouts.items():
-            expr = F.when(r == letter, F.lit(layout.min_fields)) if expr is None else expr.when(r == letter, F.lit(layout.min_fields))
-        return expr
-
-    raw = {name: text(name) for name in (
-        "sequence_number", "order_reference_number", "exchange_code", "buy_sell_indicator", "shares",
-        "stock_symbol", "price", "seconds", "millis", "system_code", "quote_id", "total_imbalance",
-        "market_imbalance", "auction_type", "auction_time", "expected_sequence_number", "event_code",
-    )}
-    texts = staged.select(
-        *keep, r, F.col(SESSION_DATE), F.col("_n"), min_fields().alias("_min"),
-        field(parts_c, 0).alias("_type"),
-        *[v.alias(f"_t_{k}") for k, v in raw.items()],
+    patterns = {k: layout_pattern(v) for k, v in layouts.items()}
+    format_ok = None
+    for letter, pattern in patterns.items():
+        test = F.col("_line").rlike(pattern)
+        format_ok = F.when(r == letter, test) if format_ok is None else format_ok.when(r == letter, test)
+    parts = F.split(F.col("_line"), ",")
+    located = split.select(
+        *keep, r, F.col("_midnight"), parts.alias("_parts"),
+        format_ok.alias("_format_ok"),
+        F.try_element_at(_lookup(layouts, lambda v: F.lit(v.min_fields)), r).alias("_min"),
+        F.try_element_at(_lookup(layouts, lambda v: F.array(*[F.lit(v.positions.get(f, -1)) for f in _FIELDS])),
+                         r).alias("_pos"),
+    )
+    texts = located.select(
+        *keep, r, F.col("_midnight"), "_format_ok", "_min",
+        F.size("_parts").alias("_n"),
+        F.get(F.col("_parts"), 0).alias("_type"),
+        *[F.get(F.col("_parts"), F.get(F.col("_pos"), i)).alias(f"_t_{f}") for i, f in enumerate(_FIELDS)],
     )
 
     def t(name: str) -> Column:
         return F.col(f"_t_{name}")
 
-    has = {name: _in_layouts(r, layouts, name) for name in raw}
-    checks: list[Column] = []
-    for name in _INT64:
-        checks.append(F.when(has[name] & ~is_integer(t(name), "bigint"),
-                             F.concat(F.lit(f"{name} is not a 64-bit integer: "), F.coalesce(t(name), F.lit("")))))
-    for name in _INT32:
-        checks.append(F.when(has[name] & ~is_integer(t(name), "int"),
-                             F.concat(F.lit(f"{name} is not a 32-bit integer: "), F.coalesce(t(name), F.lit("")))))
-    for name in _DECIMALS:
-        checks.append(F.when(has[name] & ~is_decimal(t(name)),
-                             F.concat(F.lit(f"{name} is not a decimal number: "), F.coalesce(t(name), F.lit("")))))
-
     auction = t("auction_time")
-    n = F.length(auction)
-    hh = F.when(n == 4, F.substring(auction, 1, 2)).when(n == 3, F.substring(auction, 1, 1)).try_cast("int")
-    mm = F.when(n == 4, F.substring(auction, 3, 2)).when(n == 3, F.substring(auction, 2, 2)).try_cast("int")
-    checks.append(F.when(has["auction_time"] & n.isin(3, 4) & ~auction.rlike(r"^[0-9]+$"),
-                         F.concat(F.lit("auction time is not digits: "), auction)))
-    checks.append(F.when(has["auction_time"] & ((hh > 23) | (mm > 59)),
-                         F.concat(F.lit("auction time out of range: "), auction)))
+    n_auction = F.length(auction)
+    hh = F.when(n_auction == 4, F.substring(auction, 1, 2)).when(n_auction == 3, F.substring(auction, 1, 1))
+    mm = F.when(n_auction == 4, F.substring(auction, 3, 2)).when(n_auction == 3, F.substring(auction, 2, 2))
+    casts = {k: t(k).try_cast(kind) for k, kind in _NUMERIC.items()}
+    typed = texts.select(
+        "*",
+        *[c.alias(f"_v_{k}") for k, c in casts.items()],
+        to_integer(hh, "int").alias("_hour"), to_integer(mm, "int").alias("_minute"),
+    )
 
+    def v(name: str) -> Column:
+        return F.col(f"_v_{name}")
+
+    # Range checks: the format regex passed, so a failed cast means the value is too large.
+    in_range = [t(k).isNull() | v(k).isNotNull() for k in _NUMERIC]
+    auction_ok = auction.isNull() | ~n_auction.isin(3, 4) | (
+        F.coalesce((F.col("_hour") <= 23) & (F.col("_minute") <= 59), F.lit(False)))
+    valid = F.coalesce(F.col("_format_ok"), F.lit(False)) & auction_ok
+    for c in in_range:
+        valid = valid & c
+
+    # Diagnostics for rejects only: which fields fail, one by one.
+    field_fails = [
+        F.when(t(k).isNotNull() & ~(F.coalesce(t(k).rlike(INTEGER_PATTERN if kind != "float" else DECIMAL_PATTERN),
+                                               F.lit(False)) & v(k).isNotNull()), F.lit(k))
+        for k, kind in _NUMERIC.items()
+    ] + [F.when(~auction_ok, F.lit("auction_time"))]
     known = r.isin(*layouts)
     error = (
         F.when(r == EMPTY, F.lit("empty line"))
-        .when(known & (F.col("_n") < F.col("_min")),
+        .when(~known | valid, F.lit(None).cast("string"))
+        .when(F.col("_n") < F.col("_min"),
               F.format_string("too few fields: %d, layout %s needs %d", F.col("_n"), r, F.col("_min")))
-        .when(known, F.coalesce(*checks))
+        .otherwise(F.concat(F.lit("fields do not parse: "),
+                            F.array_join(F.array_compact(F.array(*field_fails)), ", ")))
     )
 
-    midnight = F.col(SESSION_DATE).cast("timestamp_ntz")
+    midnight = F.col("_midnight")
     desc_code = F.trim(F.col("_type")) if trimmed_type else r
-    seconds = to_integer(t("seconds"), "int")
-    millis = to_integer(t("millis"), "int")
-    offset = seconds.cast("decimal(20,3)") + millis.cast("decimal(20,3)") / 1000
+    offset_ms = v("seconds").cast("long") * 1000 + v("millis").cast("long")
     record = {
         "message_type": F.col("_type"),
         "message_type_descr": codes.decode(desc_code, codes.MESSAGE_TYPES),
-        "sequence_number": to_integer(t("sequence_number")),
-        "order_reference_number": to_integer(t("order_reference_number")),
+        "sequence_number": v("sequence_number"),
+        "order_reference_number": v("order_reference_number"),
         "exchange_code": t("exchange_code"),
         "exchange_code_descr": codes.decode(t("exchange_code"), codes.EXCHANGES),
         "buy_sell_indicator": t("buy_sell_indicator"),
         "buy_sell_indicator_descr": codes.decode(t("buy_sell_indicator"), codes.SIDES),
-        "shares": F.coalesce(to_integer(t("shares"), "int").cast("bigint"), F.lit(0).cast("bigint")),
+        "shares": F.coalesce(v("shares").cast("bigint"), F.lit(0).cast("bigint")),
         "stock_symbol": t("stock_symbol"),
-        "price": F.coalesce(float32_value(t("price")), F.lit(0.0)),
+        "price": F.coalesce(shortest_double(v("price")), F.lit(0.0)),
         "date": midnight,
         "system_code": t("system_code"),
         "system_code_descr": codes.decode(t("system_code"), codes.SYSTEMS),
@@ -253,28 +281,27 @@ def tag_feed_lines(
         "expected_sequence_number": t("expected_sequence_number"),
         "auction_type": t("auction_type"),
         "auction_type_descr": codes.decode(t("auction_type"), codes.AUCTION_TYPES),
-        "auction_time": F.when(has["auction_time"],
-                               midnight + F.make_dt_interval(F.lit(0), F.coalesce(hh, F.lit(0)), F.coalesce(mm, F.lit(0)), F.lit(0))),
-        "market_imbalance": F.coalesce(float32_value(t("market_imbalance")), F.lit(0.0)),
-        "total_imbalance": F.coalesce(float32_value(t("total_imbalance")), F.lit(0.0)),
+        "auction_time": F.when(auction.isNotNull(), F.timestamp_add(
+            "MINUTE", F.coalesce(F.col("_hour"), F.lit(0)) * 60 + F.coalesce(F.col("_minute"), F.lit(0)), midnight)),
+        "market_imbalance": F.coalesce(shortest_double(v("market_imbalance")), F.lit(0.0)),
+        "total_imbalance": F.coalesce(shortest_double(v("total_imbalance")), F.lit(0.0)),
     }
-    # The parsed values leave through a one-row generator. Filters on them (loaded,
-    # rejected, one layout) then stay above it instead of being pushed into the scan
-    # with every field expression copied into the predicate, so each line is split
-    # and validated exactly once.
-    parsed = F.struct(
+    # Only the routing tag and the verdict leave through a one-row generator. Filters on
+    # them (loaded, rejected, one layout) then stay above it instead of being pushed into
+    # the scan, where every field expression would be copied into the predicate; the
+    # record is built after such a filter, for the rows it keeps.
+    verdict = F.struct(r.alias("_r"), error.alias("_e"))
+    carried = [c for c in typed.columns if c != ROUTE]
+    judged = typed.select(*carried, F.inline(F.array(verdict))).select(
+        *carried, F.col("_r").alias(ROUTE), F.col("_e").alias(ERROR))
+    return judged.select(
+        *keep,
         r,
-        error.alias(ERROR),
+        F.col(ERROR),
         *[record[c].cast(FEED_SCHEMA[c].dataType).alias(c) for c in FEED_COLUMNS],
-        F.col(SESSION_DATE),
-        (midnight + F.make_dt_interval(secs=offset)).alias(EVENT_TIME),
+        midnight.cast("date").alias(SESSION_DATE),
+        F.timestamp_add("MILLISECOND", offset_ms, midnight).alias(EVENT_TIME),
     )
-    return texts.select(*keep, F.inline(F.array(parsed)))
-
-
-def _in_layouts(route: Column, layouts: dict[str, Layout], name: str) -> Column:
-    letters = [k for k, v in layouts.items() if name in v.positions]
-    return route.isin(*letters) if letters else F.lit(False)
 
 
 def loaded_rows(tagged: DataFrame, layouts: dict[str, Layout] = ORDER_BOOK_LAYOUTS) -> DataFrame:

@@ -16,7 +16,7 @@ from feedlake.functions import entities as EF
 from feedlake.operators import entities as ops
 from feedlake.session import run_folder, unique_name
 from feedlake.sources import sinks
-from feedlake.sources.tables import read_query, read_table
+from feedlake.sources.tables import read_query, read_table, spread
 
 STORE_PROJECT = "desk-prod"
 LINE_COLUMNS = ["source_file", "line_no"]
@@ -24,7 +24,7 @@ PATH_VIEW = ["source_file", "line_no", "ok", "project", "namespace", "path"]
 
 
 def exports(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "entity_exports")
+    return spread(read_table(spark, folder, "entity_exports"))
 
 
 def parsed_exports(spark: SparkSession, folder: str, blank_project: bool = True) -> DataFrame:

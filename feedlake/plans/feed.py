@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from feedlake.operators import feed as ops
 from feedlake.session import run_folder, unique_name
 from feedlake.sources import sinks
-from feedlake.sources.tables import read_table
+from feedlake.sources.tables import read_table, spread
 
 REJECT_COLUMNS = ("source_file", "line_no", "line", ops.ERROR)
 
 
 def book_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "book_lines")
+    return spread(read_table(spark, folder, "book_lines"))
 
 
 def tagged_book(spark: SparkSession, folder: str, **options) -> DataFrame:

@@ -21,7 +21,7 @@ from feedlake.operators import evolve as ev
 from feedlake.operators import messages as M
 from feedlake.session import run_folder, unique_name
 from feedlake.sources import sinks
-from feedlake.sources.tables import read_table
+from feedlake.sources.tables import read_table, spread
 
 AS_OF = "2026-03-31"
 RETENTION_DAYS = 3
@@ -40,7 +40,7 @@ FILLS_SCHEMA_DOCUMENT = """{"BigQuery Schema": [
 
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "inbound_messages")
+    return spread(read_table(spark, folder, "inbound_messages"))
 
 
 def parsed_messages(spark: SparkSession, folder: str) -> DataFrame:

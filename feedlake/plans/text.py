@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.json import decode_payload
 from feedlake.operators import text as ops
-from feedlake.sources.tables import read_table
+from feedlake.sources.tables import read_table, spread
 
 
 def upper_json_objects(t: str) -> str | None:
@@ -48,7 +48,7 @@ def alphabetic_fields(line: str):
 
 
 def message_texts(spark: SparkSession, folder: str) -> DataFrame:
-    msgs = read_table(spark, folder, "inbound_messages").where(F.col("payload").isNotNull())
+    msgs = spread(read_table(spark, folder, "inbound_messages")).where(F.col("payload").isNotNull())
     return msgs.select("message_id", decode_payload(F.col("payload")).alias("text"))
 
 
@@ -66,6 +66,6 @@ def transform_text_failsafe(spark: SparkSession, folder: str) -> DataFrame:
 
 def flat_map_text(spark: SparkSession, folder: str) -> DataFrame:
     """A user function over every feed line; each line it yields is a row."""
-    lines = read_table(spark, folder, "book_lines")
+    lines = spread(read_table(spark, folder, "book_lines"))
     out = ops.flat_map_text(lines.select("source_file", "line_no", "line"), "line", alphabetic_fields)
     return out.select("source_file", "line_no", "value")

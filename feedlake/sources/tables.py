@@ -11,6 +11,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` split round-robin over at least ``min_partitions`` tasks (default: the
+    cluster's parallelism) when its scan yields fewer.
+
+    A small or unsplittable file (one Parquet row group, one gzip file) is read by a
+    single task; CPU-heavy parsing then runs on one core. Large inputs already scan in
+    many partitions and pass through unchanged, with no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def read_query(spark: SparkSession, sql: str, views: dict[str, DataFrame] | None = None) -> DataFrame:
     """The result of ``sql``, passed to Spark SQL as written.
 
