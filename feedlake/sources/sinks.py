@@ -118,6 +118,7 @@ def append_table(df: DataFrame, table: str, root: str, partition_by: list[str] |
     df.select(*[F.col(c) if c in df.columns else F.lit(None).alias(c) for c in target_cols]).write.mode(
         "append"
     ).insertInto(table)
+    spark.catalog.refreshTable(table)
     return spark.table(table)
 
 
@@ -128,11 +129,16 @@ def append_batch(df: DataFrame, table: str, root: str, batch_id: int | str) -> N
     partition, which makes replays of a micro-batch idempotent.
     """
     spark = df.sparkSession
-    staged = df.withColumn(BATCH_COLUMN, F.lit(str(batch_id)))
     schema = T.StructType(list(df.schema.fields) + [T.StructField(BATCH_COLUMN, T.StringType())])
     ensure_table(spark, table, schema, root, [BATCH_COLUMN])
-    cols = spark.table(table).columns
-    staged.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table)
+    cols = [c for c in spark.table(table).columns if c != BATCH_COLUMN]
+    view = f"_batch_{uuid.uuid4().hex[:12]}"
+    df.select(*cols).createOrReplaceTempView(view)
+    batch = str(batch_id).replace("'", "")
+    spark.sql(f"INSERT OVERWRITE TABLE {quote(table)} PARTITION ({BATCH_COLUMN} = '{batch}') "
+              f"SELECT {', '.join(quote(c) for c in cols)} FROM {view}")
+    spark.catalog.dropTempView(view)
+    spark.catalog.refreshTable(table)
 
 
 def read_batches(spark: SparkSession, table: str) -> DataFrame:
