@@ -404,6 +404,21 @@ def latest_order_state(tagged: DataFrame) -> DataFrame:
     )
 
 
+def book_depth(state: DataFrame) -> DataFrame:
+    """Resting orders per symbol and price level: open orders, their shares, and the
+    latest event among them, from :func:`latest_order_state` rows.
+
+    An order rests when its last message is not a delete and it has a size; a hot
+    symbol is combined map-side by the partial aggregation.
+    """
+    resting = state.where(~F.col("is_deleted") & F.col("price").isNotNull())
+    return resting.groupBy("stock_symbol", "price").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("shares").alias("shares"),
+        F.max("last_event_time").alias("last_event_time"),
+    )
+
+
 def records_to_json(records: DataFrame) -> DataFrame:
     """Each record as JSON text without its NULL fields, and the number of names written."""
     js = F.to_json(F.struct(*[F.col(c) for c in records.columns]))

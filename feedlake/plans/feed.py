@@ -215,6 +215,11 @@ def latest_order_state(spark: SparkSession, folder: str) -> DataFrame:
     return ops.latest_order_state(tagged_book(spark, folder))
 
 
+def book_depth(spark: SparkSession, folder: str) -> DataFrame:
+    """Resting orders and shares per symbol and price level after every order's last message."""
+    return ops.book_depth(ops.latest_order_state(tagged_book(spark, folder)))
+
+
 def feed_load_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per file: lines read, loaded, rejected and dropped, which always add up."""
     return ops.load_counts(tagged_book(spark, folder))

@@ -212,3 +212,9 @@ FROM (SELECT * FROM ordered WHERE rn = 1) l
 LEFT JOIN (SELECT * FROM ordered WHERE rn_size = 1 AND route IN ('A', 'M')) s
   ON l.order_reference_number = s.order_reference_number
 """
+
+# Resting orders per symbol and price level.
+BOOK_DEPTH_SQL = (
+    "SELECT stock_symbol, price, count(*) AS orders, sum(shares) AS shares, max(last_event_time) AS last_event_time "
+    "FROM (" + LATEST_ORDER_STATE_SQL + ") WHERE NOT is_deleted AND price IS NOT NULL GROUP BY stock_symbol, price"
+)

@@ -21,6 +21,7 @@ CASES = [
     ("decode_codes", feed.decode_codes, ref.CODE_PROFILE_SQL),
     ("auction_times", feed.auction_times, ref.AUCTION_TIMES_SQL),
     ("latest_order_state", feed.latest_order_state, ref.LATEST_ORDER_STATE_SQL),
+    ("book_depth", feed.book_depth, ref.BOOK_DEPTH_SQL),
 ]
 
 
