@@ -23,14 +23,20 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(text.rlike(_OBJECT_SHAPE) & F.json_object_keys(text).isNotNull(), F.lit(False))
 
 
-def json_error(text: Column) -> Column:
-    """Why ``text`` is not a JSON object (NULL when it is one)."""
+def json_error(text: Column, parsed: Column | None = None) -> Column:
+    """Why ``text`` is not a JSON object (NULL when it is one).
+
+    ``parsed`` may be the text already read by :func:`json_fields`; its NULL then marks
+    invalid JSON, so the text is not parsed a second time.
+    """
     stripped = F.trim(text)
+    valid = is_json_object(text) if parsed is None else (
+        F.coalesce(text.rlike(_OBJECT_SHAPE), F.lit(False)) & parsed.isNotNull())
     return (
         F.when(text.isNull(), F.lit("payload is NULL"))
         .when(F.regexp_replace(text, r"[ \t\r\n]", "") == "", F.lit("payload is empty"))
         .when(stripped.startswith("["), F.lit("payload is a JSON array, not an object"))
-        .when(~is_json_object(text), F.lit("payload is not a valid JSON object"))
+        .when(~valid, F.lit("payload is not a valid JSON object"))
     )
 
 

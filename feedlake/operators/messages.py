@@ -28,15 +28,15 @@ def parse_messages(messages: DataFrame, payload: str = "payload") -> DataFrame:
     fields and an error. The parsed values leave through a one-row generator so later
     filters on ``ok`` do not re-run the JSON parse inside the scan.
     """
-    staged = messages.select("*", decode_payload(F.col(payload)).alias("original"))
-    text = F.col("original")
-    err = json_error(text)
+    decoded = messages.select("*", decode_payload(F.col(payload)).alias("original"))
+    staged = decoded.select("*", json_fields(F.col("original")).alias("_fields"))
+    err = json_error(F.col("original"), F.col("_fields"))
     parsed = F.struct(
         err.isNull().alias("ok"),
-        F.when(err.isNull(), json_fields(text)).alias("fields"),
+        F.when(err.isNull(), F.col("_fields")).alias("fields"),
         err.alias("error_message"),
     )
-    return staged.select(*[F.col(c) for c in staged.columns], F.inline(F.array(parsed)))
+    return staged.select(*[F.col(c) for c in decoded.columns], F.inline(F.array(parsed)))
 
 
 def strict_rows(parsed: DataFrame) -> DataFrame:

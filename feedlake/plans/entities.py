@@ -75,11 +75,17 @@ def entity_schema_census(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def import_batch(parsed: DataFrame, project: str = STORE_PROJECT) -> tuple[DataFrame, DataFrame]:
-    """Accepted entities of one import batch (project set to the store's) and its errors."""
-    accepted, errors = ops.accepted_entities(parsed, LINE_COLUMNS)
+    """Accepted entities of one import batch (project set to the store's) and its error
+    records (file, line, reason and the original JSON text)."""
+    accepted, errors = ops.accepted_entities(parsed, [*LINE_COLUMNS, "entity_json"])
     return accepted.withColumn("project", F.lit(project)), errors
 
 
+def write_errors(errors: DataFrame, table: str, root: str) -> None:
+    """Append error records to the job's error table (created on first use)."""
+    sinks.append_table(errors, table, root)
+
+
 def write_store(store: DataFrame, table: str, root: str) -> DataFrame:
     """Publish ``store`` as the new contents of the store table."""
     return sinks.replace_table(store.select("key", *ops.ENTITY_COLUMNS), table, root)
@@ -89,9 +95,10 @@ def _import_store(spark: SparkSession, folder: str, where=None) -> tuple[str, st
     parsed = parsed_exports(spark, folder)
     if where is not None:
         parsed = parsed.where(where)
-    accepted, _ = import_batch(parsed)
+    accepted, errors = import_batch(parsed)
     root = run_folder(spark, "entities")
     table = unique_name("entity_store")
+    write_errors(errors, f"{table}_errors", root)
     store = write_store(accepted, table, root)
     return table, root, store
 
@@ -109,7 +116,8 @@ def _batch(n: int):
 def upsert_entities(spark: SparkSession, folder: str) -> DataFrame:
     """A second import batch written over a store holding the first, replacing equal keys."""
     table, root, store = _import_store(spark, folder, _batch(0) | _batch(1))
-    second, _ = import_batch(parsed_exports(spark, folder).where(_batch(2) | _batch(3)))
+    second, errors = import_batch(parsed_exports(spark, folder).where(_batch(2) | _batch(3)))
+    write_errors(errors, f"{table}_errors", root)
     updated = write_store(ops.upsert(store, second), table, root)
     return ops.store_view(updated)
 
@@ -118,6 +126,10 @@ def delete_entities(spark: SparkSession, folder: str) -> DataFrame:
     """The store after deleting every entity whose key appears in one export file set."""
     table, root, store = _import_store(spark, folder)
     keys = ops.parse_entities(exports(spark, folder).where(_batch(3)), blank_project=False)
+    unusable = keys.where(~F.col("ok") | ~F.col("keyed")).select(
+        *LINE_COLUMNS, F.when(~F.col("ok"), F.lit("Unparseable entity JSON"))
+        .otherwise(F.lit(ops.KEYLESS_ERROR)).alias("error"), "entity_json")
+    write_errors(unusable, f"{table}_delete_errors", root)
     usable = ops.with_key(keys.where(F.col("ok") & F.col("keyed") & (F.col("project") == STORE_PROJECT)))
     updated = write_store(ops.delete_keys(store, usable), table, root)
     return ops.store_view(updated)
@@ -188,6 +200,11 @@ def instruments_to_entities(spark: SparkSession, folder: str) -> DataFrame:
     accepted = marked.where(~F.col("duplicate"))
     root = run_folder(spark, "instrument_entities")
     table = unique_name("instrument_store")
+    conversion_errors = ent.where(F.col("cause").isNotNull()).select(
+        "instrument_id", F.col("cause").alias("error"), F.to_json(F.struct(*rows.columns)).alias("row"))
+    duplicate_errors = marked.where(F.col("duplicate")).select(
+        "instrument_id", F.col("error_message").alias("error"), F.to_json(F.struct(*rows.columns)).alias("row"))
+    write_errors(conversion_errors.unionByName(duplicate_errors), f"{table}_errors", root)
     store = sinks.replace_table(
         accepted.select("key", *ops.ENTITY_COLUMNS, "key_name", "property_names", "exclude_from_indexes"),
         table, root,

@@ -51,11 +51,21 @@ def routed_messages(spark: SparkSession, folder: str) -> DataFrame:
     return M.route_messages(parsed_messages(spark, folder))
 
 
-def destination_rows(spark: SparkSession, folder: str, dataset: str, table: str) -> DataFrame:
-    rows = M.routed_rows(routed_messages(spark, folder))
+MESSAGE_COLUMNS = ("publish_time", "attributes", "payload", "original")
+
+
+def destination_rows(spark: SparkSession, folder: str, dataset: str, table: str,
+                     keep: tuple[str, ...] = ()) -> DataFrame:
+    rows = M.routed_rows(routed_messages(spark, folder), keep=keep)
     return rows.where((F.col("dataset") == dataset) & (F.col("table_name") == table))
 
 
+def write_conversion_dead_letters(rejected: DataFrame, table: str, root: str, batch_id: int | str = 0) -> None:
+    """Dead-letter rows (original payload kept) for routed messages whose values do not
+    convert; ``rejected`` carries the message columns and ``convert_error``."""
+    sinks.append_batch(M.message_dead_letters(rejected, "convert_error"), table, root, batch_id)
+
+
 # ---------------------------------------------------------------------------
 # Parsing and routing
 
@@ -176,9 +186,11 @@ def read_windowed_files(spark: SparkSession, folder: str, window: str) -> DataFr
 def conform_to_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Routed ``oms.fills`` rows loaded under a schema list; rows that do not fit are set aside."""
     schema, required = ev.parse_schema_document(FILLS_SCHEMA_DOCUMENT)
-    rows = destination_rows(spark, folder, "oms", "fills")
-    converted = ev.convert_fields(rows, schema, keep=["message_id"], required=required)
-    return converted.where(F.col("convert_error").isNull()).drop("convert_error")
+    rows = destination_rows(spark, folder, "oms", "fills", keep=MESSAGE_COLUMNS)
+    converted = ev.convert_fields(rows, schema, keep=["message_id", *MESSAGE_COLUMNS], required=required)
+    write_conversion_dead_letters(converted.where(F.col("convert_error").isNotNull()),
+                                  unique_name("fills_dead_letters"), run_folder(spark, "conform"))
+    return converted.where(F.col("convert_error").isNull()).select("message_id", *schema.names)
 
 
 def evolve_schema(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,7 +231,9 @@ def load_evolving_table(spark: SparkSession, folder: str) -> DataFrame:
     root = run_folder(spark, "evolving")
     table = unique_name("orders_copy")
     sinks.replace_table(read_table(spark, folder, "order_replica"), table, root)
-    appended, _ = load_evolving(spark, destination_rows(spark, folder, "oms", "orders"), table, ev.CDC_HINTS)
+    rows = destination_rows(spark, folder, "oms", "orders", keep=MESSAGE_COLUMNS)
+    appended, rejected = load_evolving(spark, rows, table, ev.CDC_HINTS, root=root)
+    write_conversion_dead_letters(rejected, f"{table}_dead_letters", root)
     return appended
 
 
@@ -313,10 +327,12 @@ def messages_merge_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Batch CDC: routed ``oms.orders`` messages typed, staged by UTC day and merged into the replica."""
     replica = read_table(spark, folder, "order_replica")
     parsed = M.route_messages(M.parse_messages(messages(spark, folder)))
-    rows = M.routed_rows(parsed, keep=("publish_time",)).where(
+    rows = M.routed_rows(parsed, keep=MESSAGE_COLUMNS).where(
         (F.col("dataset") == "oms") & (F.col("table_name") == "orders")
     )
-    converted = ev.convert_fields(rows, replica.schema, keep=["message_id", "publish_time"])
+    converted = ev.convert_fields(rows, replica.schema, keep=["message_id", *MESSAGE_COLUMNS])
+    write_conversion_dead_letters(converted.where(F.col("convert_error").isNotNull()),
+                                  unique_name("orders_dead_letters"), run_folder(spark, "merge_batch"))
     staged = converted.where(F.col("convert_error").isNull()).withColumn(cdc.INGEST, utc_date(F.col("publish_time")))
     retained = cdc.retention_filter(staged, AS_OF, RETENTION_DAYS)
     return cdc.merge_changes(replica, retained, ["ID"], columns=replica.columns,
