@@ -13,6 +13,7 @@ is pointed at a finished folder, so a failed job leaves the previous contents re
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -146,15 +147,32 @@ def read_batches(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table).drop(BATCH_COLUMN)
 
 
-def write_split(df: DataFrame, root: str, name: str) -> str:
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str):
+    """Set a SQL setting for the duration of a block, then restore it."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+def write_split(df: DataFrame, root: str, name: str, outcomes: int = 8) -> str:
     """Write every row once, into one folder per value of its ``outcome`` column
     (``<root>/<name>/run-<id>/outcome=<v>``).
 
     One scan and one write produce all outputs of a job (for example loaded rows and
-    dead letters); each output is then read from its own folder.
+    dead letters); each output is then read from its own folder. The outcomes are a
+    handful of known values, so each task keeps one open file per outcome instead of
+    sorting its rows by outcome first.
     """
     location = f"{root.rstrip('/')}/{name}/run-{uuid.uuid4().hex[:12]}"
-    df.write.partitionBy("outcome").parquet(location)
+    with session_setting(df.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(outcomes)):
+        df.write.partitionBy("outcome").parquet(location)
     return location
 
 
