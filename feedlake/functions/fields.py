@@ -1,8 +1,8 @@
 """Column expressions for reading fields out of delimited text.
 
 Everything here is a plain Spark expression: it never throws under ANSI mode (``get``
-and ``try_cast`` instead of indexing and casts) and reports invalid input as NULL or
-``False`` so that callers can build an error column.
+and ``try_cast`` instead of indexing and casts) and reports invalid input as NULL so
+that callers can build an error column.
 """
 
 from __future__ import annotations
@@ -24,37 +24,17 @@ def split_fields(line: Column, sep: str = ",") -> Column:
     return F.split(F.regexp_replace(line, f"{_re_escape(sep)}+$", ""), _re_escape(sep))
 
 
-def field(parts: Column, position: int) -> Column:
-    """Zero-based field, NULL when the line is too short."""
-    return F.get(parts, position)
-
-
-def is_integer(text: Column, sql_type: str = "bigint") -> Column:
-    """True when ``text`` is sign-and-digits and fits ``sql_type``."""
-    return F.coalesce(text.rlike(INTEGER_PATTERN) & text.try_cast(sql_type).isNotNull(), F.lit(False))
-
-
 def to_integer(text: Column, sql_type: str = "bigint") -> Column:
-    """``text`` as an integer of ``sql_type``, NULL unless :func:`is_integer`."""
+    """``text`` as an integer of ``sql_type`` when it is sign and digits and fits; else NULL."""
     return F.when(text.rlike(INTEGER_PATTERN), text.try_cast(sql_type))
 
 
-def is_decimal(text: Column) -> Column:
-    """True when ``text`` is a decimal number that parses as a 32-bit float."""
-    return F.coalesce(text.rlike(DECIMAL_PATTERN), F.lit(False)) & text.try_cast("float").isNotNull()
-
-
-def float32_value(text: Column) -> Column:
-    """The shortest decimal naming the nearest 32-bit float to ``text``, as a double.
+def shortest_double(value: Column) -> Column:
+    """A 32-bit float as the double of its shortest decimal text.
 
-    ``25.10`` gives ``25.1`` and ``123456.789`` gives ``123456.79``; widening the float
-    directly would give ``25.100000381469727``.
+    ``25.10`` read as a float gives ``25.1`` and ``123456.789`` gives ``123456.79``;
+    widening the float directly would give ``25.100000381469727``.
     """
-    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("float").cast("string").try_cast("double"))
-
-
-def shortest_double(value: Column) -> Column:
-    """A 32-bit float as the double of its shortest decimal text (``25.1f`` gives ``25.1``)."""
     return value.cast("float").cast("string").try_cast("double")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions import errors as E
-from feedlake.functions.json import decode_payload, is_json_object, json_error, json_fields
+from feedlake.functions.json import decode_payload, json_error, json_fields
 
 SCHEMA_FIELD = "_metadata_schema"
 TABLE_FIELD = "_metadata_table"

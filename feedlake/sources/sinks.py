@@ -54,13 +54,6 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
     ]
 
 
-def rename(spark: SparkSession, source: str, target: str) -> None:
-    fs, src = _jfs(spark, source)
-    _, dst = _jfs(spark, target)
-    if not fs.rename(src, dst):
-        raise OSError(f"could not rename {source} to {target}")
-
-
 def point_table(spark: SparkSession, table: str, location: str, schema: T.StructType) -> DataFrame:
     """Make ``table`` read the Parquet files at ``location``: create it, or repoint it."""
     make_folder(spark, location)

@@ -93,6 +93,15 @@ def test_system_events_are_loaded_when_enabled(lines):
     assert (v["system_code_descr"], v["stock_symbol"], v["shares"], v["price"]) == ("Listed", "ABC", 0, 0.0)
 
 
+def test_decode_with_lookup_table(spark, lines):
+    from feedlake.functions import codes
+
+    lookup = spark.createDataFrame([(k, v) for k, v in codes.EXCHANGES.items()], "code string, description string")
+    records = ops.parse_feed(lines)
+    joined = codes.decode_with_lookup(records, "exchange_code", lookup, "looked_up")
+    assert all(r["looked_up"] == r["exchange_code_descr"] for r in joined.collect())
+
+
 def test_layout_pattern_covers_minimum_fields():
     import re
 
