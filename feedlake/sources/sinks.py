@@ -176,8 +176,9 @@ def outcome_folder(location: str, value: str) -> str:
 def write_text_shards(lines: DataFrame, folder: str, shards: int = 1) -> None:
     """Write one string column as text lines into exactly ``shards`` files (fewer only if empty)."""
     col = lines.columns[0]
-    out = lines.select(F.col(col).cast("string"))
-    out = out.coalesce(shards) if shards == 1 else out.repartition(shards)
+    # A shuffle into ``shards`` writers keeps the work that produces the lines parallel;
+    # coalescing would pull it into the writing tasks.
+    out = lines.select(F.col(col).cast("string")).repartition(shards)
     out.write.mode("errorifexists").text(folder)
 
 
@@ -219,9 +220,10 @@ def write_windowed_text(
         lambda batches: _write_window_files(batches, *spec),
         "window_start string, window_end string, shard int, path string, lines bigint",
     )
-    written = manifest.collect()
-    spark = lines.sparkSession
-    return spark.createDataFrame(written, manifest.schema).select(
+    # The manifest grows with the number of windows, so executors write it too.
+    manifest_folder = f"{folder.rstrip('/')}/_manifest"
+    manifest.write.mode("errorifexists").parquet(manifest_folder)
+    return lines.sparkSession.read.parquet(manifest_folder).select(
         from_utc_text(F.col("window_start"), fmt).alias("window_start"),
         from_utc_text(F.col("window_end"), fmt).alias("window_end"),
         "shard", "path", "lines",
@@ -231,11 +233,22 @@ def write_windowed_text(
 def _write_window_files(batches, folder: str, prefix: str, suffix: str, shards: int):
     import pandas as pd
     from pyarrow import fs as pafs
+    from pyspark import TaskContext
 
+    context = TaskContext.get()
+    attempt = f"{context.partitionId()}-{context.attemptNumber()}" if context else "0-0"
     filesystem, base = pafs.FileSystem.from_uri(folder if "://" in folder else "file://" + folder)
     filesystem.create_dir(base, recursive=True)
-    current, stream, count, meta = None, None, 0, None
+    current, stream, count, meta, target, scratch = None, None, 0, None, None, None
     done = []
+
+    def finish():
+        # Each attempt writes a private file and moves it into place when complete,
+        # so a retried or speculative attempt never interleaves with another.
+        stream.close()
+        filesystem.move(scratch, target)
+        done.append((*meta, count))
+
     for pdf in batches:
         if pdf.empty:
             continue
@@ -247,11 +260,12 @@ def _write_window_files(batches, folder: str, prefix: str, suffix: str, shards:
             key = keys[start]
             if key != current:
                 if stream is not None:
-                    stream.close()
-                    done.append((*meta, count))
+                    finish()
                 name = f"{prefix}{key[0]}-{int(key[1]):05d}-of-{shards:05d}{suffix}"
-                path = f"{base}/{name}"
-                stream = filesystem.open_output_stream(path)
+                target = f"{base}/{name}"
+                # Hidden name: readers skip it if an attempt dies before the move.
+                scratch = f"{base}/.{name}.{attempt}.tmp"
+                stream = filesystem.open_output_stream(scratch)
                 current, count = key, 0
                 meta = (key[0], pdf["window_end"].iloc[start], int(key[1]), f"{folder}/{name}")
             chunk = pdf["value"].iloc[start:i]
@@ -259,6 +273,5 @@ def _write_window_files(batches, folder: str, prefix: str, suffix: str, shards:
             count += len(chunk)
             start = i
     if stream is not None:
-        stream.close()
-        done.append((*meta, count))
+        finish()
     yield pd.DataFrame(done, columns=["window_start", "window_end", "shard", "path", "lines"])
