@@ -53,6 +53,12 @@ def added_fields(rows: DataFrame, existing: list[str], hints: dict[str, str] | N
     return [T.StructField(r["column_name"], spark_type(r["column_type"])) for r in found]
 
 
+def hinted_fields(names: list[str], hints: dict[str, str] | None = None) -> list[T.StructField]:
+    """Struct fields for known new column names, typed by hint or as string, in name order."""
+    hints = hints or {}
+    return [T.StructField(n, spark_type(hints.get(n, "string"))) for n in sorted(names)]
+
+
 def evolve_table(spark: SparkSession, table: str, added: list[T.StructField]) -> None:
     """Append ``added`` columns to ``table`` in the given order."""
     if not added:

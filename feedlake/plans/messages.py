@@ -201,23 +201,40 @@ def evolve_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_evolving(spark: SparkSession, rows: DataFrame, table: str, hints: dict[str, str] | None = None,
-                  fields: str = "fields", root: str | None = None) -> tuple[DataFrame, DataFrame]:
+                  fields: str = "fields", root: str | None = None,
+                  batch_id: int | str | None = None,
+                  names: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Add the rows' new columns to ``table``, then append the rows converted to its types.
 
-    A missing table is created under ``root`` from the rows' own fields. Returns
-    ``(appended, dead_letters)``: the appended rows read back from the files this load
-    wrote, and the rows whose values do not convert (with their non-field columns).
+    A missing table is created under ``root`` from the rows' own fields. With a
+    ``batch_id`` the table is kept per batch and the rows replace that batch, so a
+    replayed micro-batch does not add its rows twice. Returns ``(appended,
+    dead_letters)``: the appended rows read back from what this load wrote, and the
+    rows whose values do not convert (with their non-field columns). ``names``, when
+    the caller already knows the rows' field names, saves the discovery pass.
     """
+    def added(existing: list[str]) -> list[T.StructField]:
+        if names is None:
+            return ev.added_fields(rows, existing, hints, fields)
+        return ev.hinted_fields(sorted(set(names) - set(existing)), hints)
+
     if spark.catalog.tableExists(table):
-        ev.evolve_table(spark, table, ev.added_fields(rows, spark.table(table).columns, hints, fields))
+        ev.evolve_table(spark, table, added(spark.table(table).columns))
+    elif batch_id is None:
+        sinks.ensure_table(spark, table, T.StructType(added([])), root)
     else:
-        sinks.ensure_table(spark, table, T.StructType(ev.added_fields(rows, [], hints, fields)), root)
-    schema = spark.table(table).schema
+        first = added([sinks.BATCH_COLUMN])
+        schema = T.StructType([*first, T.StructField(sinks.BATCH_COLUMN, T.StringType())])
+        sinks.ensure_table(spark, table, schema, root, [sinks.BATCH_COLUMN])
+    schema = T.StructType([f for f in spark.table(table).schema.fields if f.name != sinks.BATCH_COLUMN])
     keep = [c for c in rows.columns if c != fields and c not in schema.names]
-    converted = ev.convert_fields(rows, schema, fields=fields, keep=keep)
-    converted = converted.persist()
+    converted = ev.convert_fields(rows, schema, fields=fields, keep=keep).persist()
     good = converted.where(F.col("convert_error").isNull()).select(*schema.names)
     bad = converted.where(F.col("convert_error").isNotNull())
+    if batch_id is not None:
+        sinks.append_batch(good, table, root, batch_id)
+        appended = spark.table(table).where(F.col(sinks.BATCH_COLUMN) == str(batch_id)).select(*schema.names)
+        return appended, bad
     location = spark.sql(f"DESCRIBE TABLE EXTENDED {sinks.quote(table)}").where("col_name = 'Location'").first()[1]
     before = set(sinks.list_files(spark, location))
     good.write.mode("append").insertInto(table)
@@ -290,14 +307,18 @@ def stage_routed(spark: SparkSession, msgs: DataFrame, root: str, prefix: str,
     location = f"{root}/routed-{batch_id}"
     rows.write.mode("overwrite").partitionBy("dataset", "table_name").parquet(location)
     written = spark.read.parquet(location)
-    dests = [(r["dataset"], r["table_name"]) for r in written.select("dataset", "table_name").distinct().collect()]
+    # One distributed pass finds every destination's field names; only the short
+    # (destination, names) list reaches the driver.
+    names_per_dest = written.select("dataset", "table_name", F.explode(F.map_keys("fields")).alias("n")).distinct() \
+        .groupBy("dataset", "table_name").agg(F.collect_list("n").alias("names")).collect()
     tables: dict[tuple[str, str], str] = {}
     convert_failures = []
-    for ds, tb in sorted(dests):
+    for row in sorted(names_per_dest, key=lambda r: (r["dataset"], r["table_name"])):
+        ds, tb = row["dataset"], row["table_name"]
         # Catalog names ignore case while destinations do not, so the exact name is hashed in.
         table = f"{prefix}{ds}__{tb}__{hashlib.sha1(f'{ds}.{tb}'.encode()).hexdigest()[:8]}"
         part = written.where((F.col("dataset") == ds) & (F.col("table_name") == tb)).select("message_id", "fields")
-        _, bad = load_evolving(spark, part, table, hints, root=root)
+        _, bad = load_evolving(spark, part, table, hints, root=root, batch_id=batch_id, names=list(row["names"]))
         convert_failures.append(bad.select("message_id", "convert_error"))
         tables[(ds, tb)] = table
     failed = M.failed_messages(routed).select(*msgs.columns, "original", "failure")
@@ -319,7 +340,7 @@ def stage_changes_routed(spark: SparkSession, folder: str) -> DataFrame:
     rows = []
     for (ds, tb), table in tables.items():
         t = spark.table(table)
-        rows.append((ds, tb, t.count(), sorted(t.columns)))
+        rows.append((ds, tb, t.count(), sorted(c for c in t.columns if c != sinks.BATCH_COLUMN)))
     return spark.createDataFrame(rows, "dataset string, table_name string, rows bigint, columns array<string>")
 
 

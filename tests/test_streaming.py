@@ -66,6 +66,18 @@ def test_replayed_batch_is_written_once(spark, small, scratch):
     assert sinks.read_batches(spark, "replay_book_t").count() == once == feed_ops.parse_feed(lines).count()
 
 
+def test_replayed_staging_batch_is_written_once(spark, small, scratch):
+    from feedlake.plans import messages as message_jobs
+
+    msgs = spark.read.parquet(f"{small}/inbound_messages.parquet")
+    first = message_jobs.stage_routed(spark, msgs, scratch, "replay_stg__", "replay_stg__dead", batch_id=5)
+    counts = {k: spark.table(t).count() for k, t in first.items()}
+    again = message_jobs.stage_routed(spark, msgs, scratch, "replay_stg__", "replay_stg__dead", batch_id=5)
+    assert {k: spark.table(t).count() for k, t in again.items()} == counts
+    routed = M.routed_rows(M.route_messages(M.parse_messages(msgs))).count()
+    assert sum(counts.values()) == routed
+
+
 def test_dead_letter_stream_exactly_once_across_restart(spark, small, scratch):
     inbox = f"{scratch}/inbox"
     os.makedirs(inbox)
