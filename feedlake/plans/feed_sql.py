@@ -1,7 +1,7 @@
 """The feed jobs' results stated as DuckDB SQL over ``book_lines``.
 
 These statements restate the parsing rules independently of the Spark code (list
-indexes here are 1-based) and serve as its reference in tests.
+indexes here are 1-based) and state the expected results in tests.
 """
 
 # Every order-book line with its layout fields, typed values and validity.

@@ -1,4 +1,4 @@
-"""CDC merge: reference SQL, the rule table case by case, a differential check against
+"""CDC merge: expected-result SQL, the rule table case by case, a differential check against
 DuckDB's own MERGE, the daily replay against a day-by-day loop, and rerun behaviour."""
 
 from __future__ import annotations
@@ -26,12 +26,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_cdc_job_matches_reference(spark, medium, name, job, sql):
+def test_cdc_job_matches_sql(spark, medium, name, job, sql):
     assert_same_rows(spark_rows(job(spark, medium)), duck_rows(medium, sql, TABLES))
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_cdc_job_matches_reference_on_odd_rows(spark, odd, name, job, sql):
+def test_cdc_job_matches_sql_on_odd_rows(spark, odd, name, job, sql):
     assert_same_rows(spark_rows(job(spark, odd)), duck_rows(odd, sql, TABLES))
 
 

@@ -26,12 +26,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_feed_job_matches_reference(spark, medium, name, job, sql):
+def test_feed_job_matches_sql(spark, medium, name, job, sql):
     assert_same_rows(spark_rows(job(spark, medium)), duck_rows(medium, sql, ["book_lines"]))
 
 
 @pytest.mark.parametrize("name,job,sql", CASES[:4], ids=[c[0] for c in CASES[:4]])
-def test_feed_job_matches_reference_on_odd_rows(spark, odd, name, job, sql):
+def test_feed_job_matches_sql_on_odd_rows(spark, odd, name, job, sql):
     assert_same_rows(spark_rows(job(spark, odd)), duck_rows(odd, sql, ["book_lines"]))
 
 
