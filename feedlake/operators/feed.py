@@ -404,6 +404,26 @@ def latest_order_state(tagged: DataFrame) -> DataFrame:
     )
 
 
+def symbol_session_summary(tagged: DataFrame) -> DataFrame:
+    """Per symbol and session date over loaded lines: messages of each layout, first and
+    last event time, and the lowest and highest non-zero price.
+
+    One aggregation; a symbol carrying a large share of the feed is combined map-side.
+    """
+    loaded = tagged.where(F.col(ROUTE).isin(*ORDER_BOOK_LAYOUTS) & F.col(ERROR).isNull())
+    priced = F.when(F.col("price") != 0, F.col("price"))
+    return loaded.groupBy("stock_symbol", SESSION_DATE).agg(
+        F.count_if(F.col(ROUTE) == "A").alias("adds"),
+        F.count_if(F.col(ROUTE) == "M").alias("modifies"),
+        F.count_if(F.col(ROUTE) == "D").alias("deletes"),
+        F.count_if(F.col(ROUTE) == "I").alias("imbalances"),
+        F.min(EVENT_TIME).alias("first_event_time"),
+        F.max(EVENT_TIME).alias("last_event_time"),
+        F.min(priced).alias("low_price"),
+        F.max(priced).alias("high_price"),
+    )
+
+
 def book_depth(state: DataFrame) -> DataFrame:
     """Resting orders per symbol and price level: open orders, their shares, and the
     latest event among them, from :func:`latest_order_state` rows.

@@ -215,6 +215,11 @@ def latest_order_state(spark: SparkSession, folder: str) -> DataFrame:
     return ops.latest_order_state(tagged_book(spark, folder))
 
 
+def symbol_session_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol and session day: message counts by layout, first/last event, price range."""
+    return ops.symbol_session_summary(tagged_book(spark, folder))
+
+
 def book_depth(spark: SparkSession, folder: str) -> DataFrame:
     """Resting orders and shares per symbol and price level after every order's last message."""
     return ops.book_depth(ops.latest_order_state(tagged_book(spark, folder)))

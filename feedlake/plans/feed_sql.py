@@ -218,3 +218,15 @@ BOOK_DEPTH_SQL = (
     "SELECT stock_symbol, price, count(*) AS orders, sum(shares) AS shares, max(last_event_time) AS last_event_time "
     "FROM (" + LATEST_ORDER_STATE_SQL + ") WHERE NOT is_deleted AND price IS NOT NULL GROUP BY stock_symbol, price"
 )
+
+# Per symbol and session day: messages per layout, first and last event, price range.
+SYMBOL_SESSION_SUMMARY_SQL = FEED_LINES_CTE + """
+SELECT stock_symbol, session_date,
+       count(*) FILTER (WHERE route = 'A') AS adds,
+       count(*) FILTER (WHERE route = 'M') AS modifies,
+       count(*) FILTER (WHERE route = 'D') AS deletes,
+       count(*) FILTER (WHERE route = 'I') AS imbalances,
+       min(event_time) AS first_event_time, max(event_time) AS last_event_time,
+       min(price) FILTER (WHERE price <> 0) AS low_price, max(price) FILTER (WHERE price <> 0) AS high_price
+FROM records GROUP BY stock_symbol, session_date
+"""

@@ -22,6 +22,7 @@ CASES = [
     ("auction_times", feed.auction_times, ref.AUCTION_TIMES_SQL),
     ("latest_order_state", feed.latest_order_state, ref.LATEST_ORDER_STATE_SQL),
     ("book_depth", feed.book_depth, ref.BOOK_DEPTH_SQL),
+    ("symbol_session_summary", feed.symbol_session_summary, ref.SYMBOL_SESSION_SUMMARY_SQL),
 ]
 
 
