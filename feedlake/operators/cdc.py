@@ -123,6 +123,38 @@ def merge_changes(
     ])
 
 
+BUCKET = "_bucket"
+
+
+def key_bucket(keys: list[str], buckets: int) -> Column:
+    """The bucket of a key: a stable hash of the key columns modulo ``buckets``."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def merge_touched_buckets(
+    replica: DataFrame,
+    newest: DataFrame,
+    keys: list[str],
+    buckets: int,
+    touched: list[int],
+    *,
+    ts: str = TS,
+    deleted: str = DELETED,
+) -> DataFrame:
+    """The new contents of the replica buckets ``touched`` by the newest changes.
+
+    ``replica`` carries a ``_bucket`` column (see :func:`key_bucket`), normally its
+    table's partition column, so the filter on ``touched`` prunes every other bucket
+    from the scan. ``newest`` holds one change per key. Returns merged rows with
+    ``_bucket``; a touched bucket with no surviving row has none.
+    """
+    current = replica.where(F.col(BUCKET).isin(*touched))
+    data_columns = [c for c in replica.columns if c != BUCKET]
+    merged = merge_changes(current.select(*data_columns), newest, keys, ts=ts, deleted=deleted, latest=True,
+                           columns=[c for c in data_columns if c in newest.columns])
+    return merged.withColumn(BUCKET, key_bucket(keys, buckets))
+
+
 def merge_outcome_counts(replica: DataFrame, changes: DataFrame, keys: list[str], *, ts: str = TS,
                          deleted: str = DELETED, tiebreak: list[str] | None = None) -> DataFrame:
     """How many keys each merge outcome touched: delete, update, stale, insert,

@@ -118,6 +118,28 @@ def test_rerun_changes_nothing_but_null_keys(spark):
     assert twice.where(~keyed).count() == once.where(~keyed).count() + 1
 
 
+def test_bucketed_merge_rewrites_only_touched_buckets(spark, medium, scratch):
+    replica = spark.read.parquet(f"{medium}/order_replica.parquet")
+    changes = spark.read.parquet(f"{medium}/order_changes.parquet")
+    jobs.create_bucketed_replica(spark, replica, "bucketed_replica_t", scratch, buckets=16)
+
+    def locations():
+        rows = spark.sql("SHOW PARTITIONS bucketed_replica_t").collect()
+        return {r[0]: spark.sql(f"DESCRIBE TABLE EXTENDED bucketed_replica_t PARTITION ({r[0]})")
+                .where("col_name = 'Location'").first()[1] for r in rows}
+
+    before = locations()
+    merged = jobs.merge_into_bucketed_replica(spark, "bucketed_replica_t", changes, scratch, buckets=16)
+    expected = cdc.merge_changes(replica, cdc.retention_filter(changes, jobs.AS_OF, 3), ["ID"],
+                                 tiebreak=["change_id"])
+    assert_same_rows(spark_rows(merged.drop(cdc.BUCKET)), spark_rows(expected))
+    newest = cdc.latest_per_key(cdc.retention_filter(changes, jobs.AS_OF, 3), ["ID"], tiebreak=["change_id"])
+    touched = {f"_bucket={r[0]}" for r in newest.select(cdc.key_bucket(["ID"], 16)).distinct().collect()}
+    after = locations()
+    assert all(after[p] == before[p] for p in before if p not in touched and p in after)
+    assert any(after.get(p) != before.get(p) for p in touched)
+
+
 def _daily_loop(replica, changes, first, last):
     current = replica
     day = first
