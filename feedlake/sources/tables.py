@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,12 +53,17 @@ def read_lines(spark: SparkSession, folder: str, glob: str = "**", line_sep: str
     file's path relative to ``folder``. Plain text splits across tasks, so one large
     file is read in parallel.
     """
-    base = qualified_path(spark, folder) + "/"
+    # Compare path parts only: the same folder may be spelled file:/x or file:///x.
+    base = re.sub(_SCHEME_AND_AUTHORITY, "", qualified_path(spark, folder)) + "/"
     df = (
         spark.read.option("lineSep", line_sep)
         .option("recursiveFileLookup", "true" if glob == "**" else "false")
         .text(folder if glob == "**" else f"{folder.rstrip('/')}/{glob}")
     )
-    path = F.col("_metadata.file_path")
+    path = F.regexp_replace(F.col("_metadata.file_path"), _SCHEME_AND_AUTHORITY, "")
     relative = F.when(path.startswith(base), F.substring(path, len(base) + 1, 1 << 30)).otherwise(path)
     return df.select(relative.alias("source_file"), F.col("value").alias("line"))
+
+
+# The "scheme:" or "scheme://authority" prefix of a file URI.
+_SCHEME_AND_AUTHORITY = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
