@@ -136,8 +136,10 @@ def read_query_source(spark: SparkSession, folder: str, query: str = ORDERS_BY_S
 
 
 def ensure_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Append all staged changes to a staging table partitioned by ingestion day,
-    creating it on first use; returns rows per ingestion day read back from the table."""
+    """Staged changes appended to a table partitioned by ingestion day (created on first use).
+
+    Returns the rows per ingestion day read back from the table.
+    """
     changes = _changes(spark, folder)
     table = unique_name("order_changes_staging")
     sinks.append_table(changes, table, run_folder(spark, "staging"), partition_by=[cdc.INGEST])
