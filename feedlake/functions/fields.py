@@ -30,12 +30,27 @@ def to_integer(text: Column, sql_type: str = "bigint") -> Column:
 
 
 def shortest_double(value: Column) -> Column:
-    """A 32-bit float as the double of its shortest decimal text.
+    """A 32-bit float as the double of the shortest decimal that names it.
 
     ``25.10`` read as a float gives ``25.1`` and ``123456.789`` gives ``123456.79``;
-    widening the float directly would give ``25.100000381469727``.
+    widening the float directly would give ``25.100000381469727``. The JVM's float text
+    is the starting point; it is sometimes one digit longer than needed (2147483647
+    becomes ``2.14748365E9``), so forms with one and two significant digits fewer,
+    rounded from the float's exact value, are tried and the shortest one that still
+    reads back as the same float wins.
     """
-    return value.cast("float").cast("string").try_cast("double")
+    f = value.cast("float")
+    exact = f.cast("double")
+    text = f.cast("string")
+    mantissa = F.regexp_extract(text, r"^-?([0-9.]+)", 1)
+    digits = F.length(F.regexp_replace(F.regexp_replace(mantissa, r"\.", ""), r"^0+|0+$", ""))
+    result = text.try_cast("double")
+    for fewer in (1, 2):
+        precision = digits - fewer
+        candidate = F.printf(F.concat(F.lit("%."), precision.cast("string"), F.lit("g")), exact)
+        same = (precision >= 1) & (candidate.try_cast("float") == f)
+        result = F.when(same, candidate.try_cast("double")).otherwise(result)
+    return F.when(f.isNotNull(), result)
 
 
 def session_start_from_path(path: Column) -> Column:

@@ -222,7 +222,10 @@ def tag_feed_lines(
     n_auction = F.length(auction)
     hh = F.when(n_auction == 4, F.substring(auction, 1, 2)).when(n_auction == 3, F.substring(auction, 1, 1))
     mm = F.when(n_auction == 4, F.substring(auction, 3, 2)).when(n_auction == 3, F.substring(auction, 2, 2))
-    casts = {k: t(k).try_cast(kind) for k, kind in _NUMERIC.items()}
+    # A decimal beyond the 32-bit float range reads as infinity, which is no value.
+    casts = {k: t(k).try_cast(kind) if kind != "float"
+             else F.when(F.abs(t(k).try_cast(kind)) < F.lit(float("inf")), t(k).try_cast(kind))
+             for k, kind in _NUMERIC.items()}
     typed = texts.select(
         "*",
         *[c.alias(f"_v_{k}") for k, c in casts.items()],
