@@ -40,17 +40,32 @@ def shortest_double(value: Column) -> Column:
     reads back as the same float wins.
     """
     f = value.cast("float")
-    exact = f.cast("double")
     text = f.cast("string")
-    mantissa = F.regexp_extract(text, r"^-?([0-9.]+)", 1)
-    digits = F.length(F.regexp_replace(F.regexp_replace(mantissa, r"\.", ""), r"^0+|0+$", ""))
-    result = text.try_cast("double")
-    for fewer in (1, 2):
-        precision = digits - fewer
-        candidate = F.printf(F.concat(F.lit("%."), precision.cast("string"), F.lit("g")), exact)
-        same = (precision >= 1) & (candidate.try_cast("float") == f)
-        result = F.when(same, candidate.try_cast("double")).otherwise(result)
-    return F.when(f.isNotNull(), result)
+    exact = f.cast("double")
+    magnitude = F.floor(F.log10(F.abs(exact)))
+
+    def rounded(digits: int) -> Column:
+        # ``exact`` rounded to ``digits`` significant digits, as the double nearest to
+        # that decimal: scale by a power of ten, round to an integer, scale back.
+        decimals = F.lit(digits - 1) - magnitude
+        power = F.pow(F.lit(10.0), F.abs(decimals))
+        scaled = F.rint(F.when(decimals >= 0, exact * power).otherwise(exact / power))
+        return F.when(decimals >= 0, scaled / power).otherwise(scaled * power)
+
+    # A float needs at most nine significant digits, and its exact value lies within
+    # half a unit in the last place (about 6e-8 relative) of its shortest decimal. That
+    # is far below the rounding step at six significant digits, so rounding to six
+    # already reproduces any shorter form; the first of 6..9 digits that reads back as
+    # the same float is the shortest decimal.
+    search = None
+    for digits in range(6, 10):
+        candidate = rounded(digits)
+        hit = candidate.cast("float") == f
+        search = F.when(hit, candidate) if search is None else search.when(hit, candidate)
+    search = search.otherwise(text.try_cast("double"))
+    # Short texts (up to six significant digits, such as 251.77) are already the
+    # shortest form; only longer ones are searched.
+    return F.when(f.isNotNull(), F.when(F.length(text) >= 8, search).otherwise(text.try_cast("double")))
 
 
 def session_start_from_path(path: Column) -> Column:
