@@ -1,11 +1,15 @@
 """Repeated and nearly repeated lines, found by a segment-partition edit join.
 
-Two lines within ``max_edits`` character edits of each other agree on at least one of
-``max_edits`` + 1 equal segments of the shorter line, at nearly the same place. So each line
-is indexed under its segments, and looks up those of its own substrings that could be such a
-segment of a line of its length or up to ``max_edits`` shorter. Counts of a few frequent
-letters rule out most other meetings inside the join, and the rest are verified exactly with
-a banded bit-parallel edit distance. Everything runs as DataFrame expressions.
+Two lines within ``max_edits`` edits of each other agree on at least one of ``max_edits`` + 1
+equal segments of the shorter line, at nearly the same place. So each line is indexed under
+its segments, and looks up those of its own substrings that could be such a segment of a line
+of its length or up to ``max_edits`` shorter.
+
+A first join only asks which lines meet any other, with one index row a segment, so its
+output stays in proportion to the lines however many share a segment. Only the lines that do
+are then paired. Counts of a few frequent letters rule out most pairs inside that join, and
+the rest are verified exactly with a banded bit-parallel edit distance. Everything runs as
+DataFrame expressions. An edit inserts, deletes or changes one byte of UTF-8.
 """
 
 from __future__ import annotations
@@ -21,39 +25,38 @@ from feedlake.sources.tables import read_table
 
 MAX_EDITS = 2
 # Shorter lines only match exactly: two edits change what they say.
-MIN_CHARS = 20
+MIN_BYTES = 20
 # Frequent letters of European languages; their counts, modulo 32, share one long.
 LETTERS = "eainrtsoludc"
 
 
-def _segments(length: str, parts: int) -> list[tuple[str, str]]:
-    """SQL for the first position and length of each segment of a line; the last ones take the rest."""
-    sizes = [f"(({length}) div {parts} + int({i} >= {parts} - ({length}) % {parts}))" for i in range(parts)]
-    return [(" + ".join(["1", *sizes[:i]]), sizes[i]) for i in range(parts)]
+def _places(max_edits: int, *, own: bool) -> Column:
+    """Which substrings of a line to look at: ``(segment, less, off)``.
 
-
-def segment_keys(max_edits: int) -> Column:
-    """Hashes of a line's own segments (of columns ``line`` and its length ``n``)."""
-    return F.array(*(
-        F.expr(f"xxhash64({i}, n, substring(line, {at}, {size}))")
-        for i, (at, size) in enumerate(_segments("n", max_edits + 1))
-    ))
-
-
-def probe_keys(max_edits: int) -> Column:
-    """Hashes of the substrings that may be a segment of a line as long or up to ``max_edits`` shorter.
-
-    Segment i starts at most i characters off, counted from the left end, and at most
-    ``max_edits`` - i off, counted from the right end: with more edits on one side, another
-    segment would match.
+    A line's ``own`` segments, or those substrings that may be segment ``segment`` of a line
+    ``less`` bytes shorter, ``off`` bytes from where that starts. It starts at most ``segment``
+    bytes off counted from the left end, and at most ``max_edits`` - ``segment`` off counted from
+    the right end: with more edits on one side, another segment would match.
     """
-    keys = []
-    for less in range(max_edits + 1):
-        for i, (at, size) in enumerate(_segments(f"n - {less}", max_edits + 1)):
-            right = max_edits - i
-            for off in range(max(-i, less - right), min(i, less + right) + 1):
-                keys.append(F.expr(f"xxhash64({i}, n - {less}, substring(line, {at} + {off}, {size}))"))
-    return F.array(*keys)
+    places = [
+        (i, less, off)
+        for less in range(1 if own else max_edits + 1)
+        for i in range(max_edits + 1)
+        for off in ([0] if own else range(max(-i, less - max_edits + i), min(i, less + max_edits - i) + 1))
+    ]
+    return F.array(*(F.struct(*(F.lit(x).alias(name) for name, x in zip(("segment", "less", "off"), p))) for p in places))
+
+
+def segment_keys(lines: DataFrame, max_edits: int, *, own: bool) -> DataFrame:
+    """``lines`` (with ``bytes`` and their number ``n``) once for each place to look at, with the
+    ``key`` of what stands there. Segments are of equal length, the last ones one longer if need be."""
+    parts = max_edits + 1
+    placed = lines.withColumn("at", F.explode(_places(max_edits, own=own)))
+    size = f"((n - at.less) div {parts})"
+    longer = f"({parts} - (n - at.less) % {parts})"  # the first of the longer segments
+    start = f"1 + at.segment * {size} + greatest(0, at.segment - {longer}) + at.off"
+    part = f"substring(bytes, int({start}), int({size} + int(at.segment >= {longer})))"
+    return placed.withColumn("key", F.expr(f"xxhash64(at.segment, n - at.less, {part})")).drop("at")
 
 
 def letter_counts(line: Column) -> Column:
@@ -78,7 +81,8 @@ def within_edits(a: str, b: str, max_edits: int) -> Column:
     The usual table of distances is walked along its diagonal in a band of 2 * max_edits + 1
     cells. One number holds where distances rise down the band (``up``), another where they
     fall (``down``); ``d`` is the distance at the band's lower edge, which after reaching the
-    longer line's end follows its last row. Both lines must be longer than ``max_edits``.
+    longer line's end follows its last row. Above twice the edits it can't come back in the few
+    steps left there, so the walk stops. Both lines must be longer than ``max_edits``.
     """
     width = 2 * max_edits + 1
     mask = (1 << width) - 1
@@ -102,7 +106,8 @@ def within_edits(a: str, b: str, max_edits: int) -> Column:
       element_at(transform(array(if(length({a}) >= length({b}),
           named_struct('long', split({a}, ''), 'short', split({b}, '')),
           named_struct('long', split({b}, ''), 'short', split({a}, '')))),
-        x -> aggregate(sequence(0, size(x.short) - 1), {start}, (s, i) -> {step}, s -> s.d)), 1)"""
+        x -> aggregate(sequence(0, size(x.short) - 1), {start},
+          (s, i) -> if(s.d > {2 * max_edits}, s, {step}), s -> s.d)), 1)"""
     return F.expr(f"abs(length({a}) - length({b})) <= {max_edits} AND {distance} <= {max_edits}")
 
 
@@ -112,30 +117,40 @@ def _lines(docs: DataFrame, text: str) -> DataFrame:
     return lines.where(F.col("line").rlike(r"\S")).withColumn("id", F.xxhash64("line"))
 
 
-def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS, min_bytes: int = MIN_BYTES) -> DataFrame:
     """Links ``(a, b)`` between the ids of all different lines at most ``max_edits`` edits apart.
 
     ``lines`` has ``id`` and ``line``, each line as often as it occurs.
     """
-    if min_chars <= 2 * max_edits:
+    if min_bytes <= 2 * max_edits:
         raise ValueError("lines must be longer than twice the edits")
-    lines = lines.select("id", "line").withColumn("n", F.length("line")).where(F.col("n") >= min_chars)
-    distinct = lines.distinct().withColumn("letters", letter_counts(F.col("line")))
-    index = distinct.select(F.explode(segment_keys(max_edits)).alias("key"), F.col("id").alias("a"), F.col("letters").alias("la"))
-    probes = distinct.select(F.explode(probe_keys(max_edits)).alias("key"), F.col("id").alias("b"), F.col("letters").alias("lb"))
+    lines = lines.select("id", F.col("line").cast("binary").alias("bytes")).withColumn("n", F.length("bytes"))
+    lines = lines.where(F.col("n") >= min_bytes)
+    index = segment_keys(lines, max_edits, own=True)
+    index = saved(index.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")), "line_segments")
+    probes = segment_keys(lines, max_edits, own=False)
+    meeting = probes.select("id", "key").join(index, "key").where("low != id OR high != id")
+    meeting = saved(meeting.select(F.explode(F.array("id", "low", "high")).alias("id")).distinct(), "meeting_lines")
+
+    # One character a byte, so that string functions count bytes.
+    as_text = F.decode("bytes", "ISO-8859-1")
+    texts = lines.join(beside(meeting), "id").distinct().withColumn("line", as_text)
+    texts = saved(texts.withColumn("letters", letter_counts(F.col("line"))), "meeting_line_texts")
+    index = segment_keys(texts, max_edits, own=True).select("key", F.col("id").alias("a"), F.col("letters").alias("la"))
+    probes = segment_keys(texts, max_edits, own=False).select("key", F.col("id").alias("b"), F.col("letters").alias("lb"))
     may_match = (F.col("a") != F.col("b")) & (_letters_apart("la", "lb") <= 2 * max_edits)
     met = index.join(probes, (index["key"] == probes["key"]) & may_match)
-    pairs = saved(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line_pairs")
-    wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "paired_lines")
-    texts = saved(lines.join(beside(wanted), "id").select("id", "line").distinct(), "paired_line_texts")
+    pairs = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     left = texts.select(F.col("id").alias("a"), F.col("line").alias("left"))
     right = texts.select(F.col("id").alias("b"), F.col("line").alias("right"))
-    checked = pairs.join(left, "a").join(right, "b").where(within_edits("left", "right", max_edits))
-    return checked.select("a", "b")
+    # Few rows but much work for each: spread them over all tasks.
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    checked = pairs.join(left, "a").join(right, "b").repartition(tasks)
+    return checked.where(within_edits("left", "right", max_edits)).select("a", "b")
 
 
 def repeated_lines(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS
+    docs: DataFrame, key: str = "doc_id", text: str = "text", max_edits: int = MAX_EDITS, min_bytes: int = MIN_BYTES
 ) -> DataFrame:
     """``(row, line_no)`` of every line that repeats an earlier one, exactly or nearly.
 
@@ -146,7 +161,7 @@ def repeated_lines(
     lines = _lines(rows, "_text")
     places = _lines(rows.withColumn("row", F.struct("_key", "row")), "_text")
     places = saved(places.select("row._key", "row.row", "line_no", "id"), "line_places")
-    classes = saved(components(near_lines(lines, max_edits, min_chars)), "line_classes")
+    classes = saved(components(near_lines(lines, max_edits, min_bytes)), "line_classes")
     classes = classes.select(F.col("node").alias("id"), "root")
     placed = places.join(beside(classes), "id", "left").withColumn("line_class", F.coalesce("root", "id"))
     place = F.struct("_key", "row", "line_no")

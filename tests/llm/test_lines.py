@@ -19,7 +19,7 @@ def edited(rng: random.Random, line: str, edits: int) -> str:
     return "".join(out)
 
 
-def plain_distance(a: str, b: str) -> int:
+def plain_distance(a: str | bytes, b: str | bytes) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a):
         new = [i + 1]
@@ -54,8 +54,9 @@ def test_every_near_pair_is_linked(spark, max_edits):
     rows = spark.createDataFrame([(t,) for t in texts * 2], "line string").withColumn("id", F.xxhash64("line"))
     ids = {r.id: r.line for r in rows.collect()}
     got = {frozenset((ids[r.a], ids[r.b])) for r in lines.near_lines(rows, max_edits, 20).collect()}
-    long = [t for t in texts if len(t) >= 20]
-    want = {frozenset((a, b)) for i, a in enumerate(long) for b in long[:i] if plain_distance(a, b) <= max_edits}
+    long = [t for t in texts if len(t.encode()) >= 20]
+    want = {frozenset((a, b)) for i, a in enumerate(long) for b in long[:i]
+            if plain_distance(a.encode(), b.encode()) <= max_edits}
     assert got == want and want
 
 
