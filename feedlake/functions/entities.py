@@ -66,7 +66,7 @@ def parse_entity(text: Column, blank_project: bool = True) -> Column:
     keyed = ok & key.isNotNull()
     path = F.transform(key["path"], lambda e: F.struct(
         e["kind"].alias("kind"),
-        F.when(e["id"].rlike(r"^[+-]?[0-9]+$"), e["id"].try_cast("bigint")).alias("id"),
+        F.when(e["id"].rlike(r"^[+-]?[0-9]+\z"), e["id"].try_cast("bigint")).alias("id"),
         e["name"].alias("name"),
     ))
     project = F.lit("") if blank_project else key["partitionId"]["projectId"]

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.errors import utf8_text
 
+STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 # A JSON object, possibly surrounded by JSON whitespace.
-_OBJECT_SHAPE = r"^[ \t\r\n]*\{[\s\S]*\}[ \t\r\n]*$"
+_OBJECT_SHAPE = r"^[ \t\r\n]*\{[\s\S]*\}[ \t\r\n]*\z"
 
 
 def decode_payload(payload: Column) -> Column:
@@ -20,7 +22,7 @@ def decode_payload(payload: Column) -> Column:
 
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is exactly one JSON object (blanks around it allowed)."""
-    return F.coalesce(text.rlike(_OBJECT_SHAPE) & F.json_object_keys(text).isNotNull(), F.lit(False))
+    return F.coalesce(text.rlike(_OBJECT_SHAPE) & json_fields(text).isNotNull(), F.lit(False))
 
 
 def json_error(text: Column, parsed: Column | None = None) -> Column:
@@ -44,9 +46,13 @@ def json_fields(text: Column) -> Column:
     """Top-level names of a JSON object mapped to their values as text.
 
     Strings lose their quotes, JSON null becomes NULL, numbers and booleans keep their
-    text, nested objects and arrays become their JSON text.
+    text, nested objects and arrays become their JSON text. NULL for anything but one
+    object in standard JSON.
     """
-    return F.from_json(text, "map<string,string>")
+    # Read as a list of one: the parser would not look at what follows a single object.
+    listed = F.concat(F.lit("["), text, F.lit("]"))
+    objects = F.from_json(listed, "array<map<string,string>>", STANDARD_JSON)
+    return F.when(F.size(objects) == 1, F.get(objects, F.lit(0)))
 
 
 def _path(name: str) -> str:

@@ -21,13 +21,6 @@ from feedlake.sources import sinks
 # Type hints for change-data-capture metadata fields.
 CDC_HINTS = {"_metadata_deleted": "boolean", "_metadata_timestamp": "timestamp"}
 
-# Type hints for web analytics SDK fields (all text).
-WEB_SDK_HINTS = {name: "string" for name in [
-    "$os", "$browser", "$referrer", "$referring_domain", "$current_url", "$browser_version",
-    "$screen_height", "$screen_width", "mp_lib", "$lib_version", "hostname", "$initial_referrer",
-    "$initial_referring_domain", "branch",
-]}
-
 
 def new_columns(rows: DataFrame, existing: list[str], hints: dict[str, str] | None = None,
                 fields: str = "fields") -> DataFrame:

@@ -238,7 +238,7 @@ def tag_feed_lines(
     # Range checks: the format regex passed, so a failed cast means the value is too large.
     in_range = [t(k).isNull() | v(k).isNotNull() for k in _NUMERIC]
     auction_ok = auction.isNull() | ~n_auction.isin(3, 4) | (
-        F.coalesce((F.col("_hour") <= 23) & (F.col("_minute") <= 59), F.lit(False)))
+        F.coalesce(auction.rlike(r"^[0-9]+\z") & (F.col("_hour") <= 23) & (F.col("_minute") <= 59), F.lit(False)))
     valid = F.coalesce(F.col("_format_ok"), F.lit(False)) & auction_ok
     for c in in_range:
         valid = valid & c

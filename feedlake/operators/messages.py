@@ -17,7 +17,7 @@ from feedlake.functions.json import decode_payload, json_error, json_fields
 
 SCHEMA_FIELD = "_metadata_schema"
 TABLE_FIELD = "_metadata_table"
-SAFE_NAME = r"^[A-Za-z0-9_]+$"
+SAFE_NAME = r"^[A-Za-z0-9_]+\z"
 
 
 def parse_messages(messages: DataFrame, payload: str = "payload") -> DataFrame:

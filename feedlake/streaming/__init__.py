@@ -14,11 +14,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema, files_per_batch: int | None = None) -> DataFrame:
-    """Parquet files named ``<name>.parquet`` (or ``<name>.parquet/*``) under ``folder`` read as a stream."""
+    """The table ``<folder>/<name>.parquet``, a file or a folder of files, read as a stream.
+
+    Parts that arrive as ``<name>-<part>.parquet`` belong to it too.
+    """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
+    # Written as a pattern: a stream takes a plain path for a folder, and a pattern for either.
+    return reader.parquet(f"{folder.rstrip('/')}/{name}{{,-*}}.parquet")
 
 
 def run_available(query: StreamingQuery) -> StreamingQuery:
