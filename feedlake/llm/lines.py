@@ -49,14 +49,14 @@ def _places(max_edits: int, *, own: bool) -> Column:
 
 def segment_keys(lines: DataFrame, max_edits: int, *, own: bool) -> DataFrame:
     """``lines`` (with ``bytes`` and their number ``n``) once for each place to look at, with the
-    ``key`` of what stands there. Segments are of equal length, the last ones one longer if need be."""
+    ``key`` of what stands there, and how much shorter (``less``) a line with that segment is. Segments are of equal length, the last ones one longer if need be."""
     parts = max_edits + 1
     placed = lines.withColumn("at", F.explode(_places(max_edits, own=own)))
     size = f"((n - at.less) div {parts})"
     longer = f"({parts} - (n - at.less) % {parts})"  # the first of the longer segments
     start = f"1 + at.segment * {size} + greatest(0, at.segment - {longer}) + at.off"
     part = f"substring(bytes, int({start}), int({size} + int(at.segment >= {longer})))"
-    return placed.withColumn("key", F.expr(f"xxhash64(at.segment, n - at.less, {part})")).drop("at")
+    return placed.withColumn("key", F.expr(f"xxhash64(at.segment, n - at.less, {part})")).withColumn("less", F.col("at.less")).drop("at")
 
 
 def letter_counts(line: Column) -> Column:
@@ -137,8 +137,9 @@ def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS, min_bytes: int = MI
     texts = lines.join(beside(meeting), "id").distinct().withColumn("line", as_text)
     texts = saved(texts.withColumn("letters", letter_counts(F.col("line"))), "meeting_line_texts")
     index = segment_keys(texts, max_edits, own=True).select("key", F.col("id").alias("a"), F.col("letters").alias("la"))
-    probes = segment_keys(texts, max_edits, own=False).select("key", F.col("id").alias("b"), F.col("letters").alias("lb"))
-    may_match = (F.col("a") != F.col("b")) & (_letters_apart("la", "lb") <= 2 * max_edits)
+    probes = segment_keys(texts, max_edits, own=False).select("key", F.col("id").alias("b"), F.col("letters").alias("lb"), "less")
+    # Lines of equal length meet from both sides; once is enough.
+    may_match = ((F.col("a") < F.col("b")) | (F.col("less") > 0)) & (_letters_apart("la", "lb") <= 2 * max_edits)
     met = index.join(probes, (index["key"] == probes["key"]) & may_match)
     pairs = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     left = texts.select(F.col("id").alias("a"), F.col("line").alias("left"))
