@@ -138,9 +138,9 @@ def layout_pattern(layout: Layout) -> str:
     for i in range(layout.min_fields):
         kind = _NUMERIC.get(by_position.get(i, ""))
         if kind in ("bigint", "int"):
-            pieces.append(INTEGER_PATTERN.strip("^$"))
+            pieces.append(INTEGER_PATTERN.removeprefix("^").removesuffix(r"\z"))
         elif kind == "float":
-            pieces.append(DECIMAL_PATTERN.strip("^$"))
+            pieces.append(DECIMAL_PATTERN.removeprefix("^").removesuffix(r"\z"))
         else:
             pieces.append("[^,]*")
     return "^" + ",".join(pieces) + "(,.*)?$"
