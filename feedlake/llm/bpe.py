@@ -29,7 +29,7 @@ from tokenizers import Tokenizer
 
 from feedlake.sources.tables import read_table
 
-CACHE_BYTES = 64 << 20
+CACHE_BYTES = 16 << 20
 MEAN_CHUNK = 2048
 
 # The splitting rule of byte-level vocabularies of this family.
