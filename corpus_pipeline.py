@@ -50,7 +50,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The token ids of every document."""
-    return bpe.encode_documents(docs).select("doc_id", "source", F.size("token_ids").alias("n_tokens"), "token_ids")
+    tokens = bpe.encode_documents(docs.select("doc_id", "source", "text"))
+    return tokens.select("doc_id", "source", F.size("token_ids").alias("n_tokens"), "token_ids")
 
 
 STAGES = [

@@ -22,14 +22,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from tokenizers import Tokenizer
 
 from feedlake.sources.tables import read_table
 
 CACHE_BYTES = 16 << 20
+OUTPUT_BYTES = 4 << 20
 MEAN_CHUNK = 2048
 
 # The splitting rule of byte-level vocabularies of this family.
@@ -153,19 +156,32 @@ def read_vocabulary(path: str | None = None) -> str:
 
 
 def encode_documents(docs: DataFrame, text: str = "text", vocabulary_path: str | None = None) -> DataFrame:
-    """``docs`` with ``token_ids``, the ids of each whole text (none for NULL or empty text).
+    """``docs`` with ``token_ids``, the ids of each whole text, in place of the text column.
 
-    A column of that name is replaced. The vocabulary (a few MB) is read here and sent to the
-    executors, which need no file of their own.
+    NULL and empty texts have no tokens; a column already named ``token_ids`` is replaced. The
+    vocabulary (a few MB) is read here and sent to the executors, which need no file of their own.
+    Ids leave the worker after every few MB of text, so it never holds those of a whole batch.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
 
-    @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(vocabulary.value)
-        return pd.Series([encoder.encode(t).view("<i4") for t in texts])
-
-    return docs.withColumn("token_ids", ids(F.col(text).cast("binary")))
+        for batch in batches:
+            first, ids, size = 0, [], 0
+            for i, value in enumerate(batch.column(batch.num_columns - 1)):
+                ids.append(encoder.encode(value.as_py()))
+                size += ids[-1].nbytes
+                if size >= OUTPUT_BYTES or i == batch.num_rows - 1:
+                    ends = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
+                    lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids).view("<i4")))
+                    others = [c.slice(first, len(ids)) for c in batch.columns[:-1]]
+                    yield pa.RecordBatch.from_arrays([*others, lists], names=batch.schema.names)
+                    first, ids, size = i + 1, [], 0
+
+    others = docs.drop(text, "token_ids")
+    schema = StructType([*others.schema.fields, StructField("token_ids", ArrayType(IntegerType()))])
+    slim = docs.withColumn("token_ids", F.col(text).cast("binary")).select(*schema.names)
+    return slim.mapInArrow(encoded, schema)
 
 
 def decode_documents(docs: DataFrame, ids: str = "token_ids", vocabulary_path: str | None = None) -> DataFrame:

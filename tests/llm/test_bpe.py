@@ -8,6 +8,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from feedlake.llm import bpe
@@ -61,6 +62,7 @@ def test_documents(spark, library):
         want.append((i, len(ids), hashlib.sha256(np.array(ids, dtype="<u4").tobytes()).hexdigest(),
                      hashlib.sha256(decoded.encode()).hexdigest()))
     assert got == sorted(want, key=str)
-    both = bpe.decode_documents(bpe.encode_documents(docs)).select("text", "decoded").collect()
-    assert all((r.text or "") == r.decoded for r in both)
+    copied = docs.withColumn("token_ids", F.lit("clash")).withColumn("original", F.col("text"))
+    both = bpe.decode_documents(bpe.encode_documents(copied)).select("original", "decoded").collect()
+    assert len(both) == len(rows) and all((r.original or "") == r.decoded for r in both)
     assert bpe.round_trip_digests(docs.limit(0)).collect() == []
