@@ -64,10 +64,7 @@ def decode(code: Column, table: dict[str, str]) -> Column:
 def decode_with_lookup(df: DataFrame, code_col: str, lookup: DataFrame, out_col: str) -> DataFrame:
     """Add ``out_col`` from a lookup DataFrame of ``(code, description)``.
 
-    The lookup is a code list, so it is broadcast only after its row count is checked
-    against a small bound; a larger list falls back to a shuffled join.
+    Spark broadcasts the lookup if its size allows and shuffles both sides otherwise.
     """
     lk = lookup.select(F.col("code").alias("_lk_code"), F.col("description").alias(out_col))
-    small = lk.limit(100_001).count() <= 100_000
-    lk = F.broadcast(lk) if small else lk
     return df.join(lk, df[code_col] == lk["_lk_code"], "left").drop("_lk_code")

@@ -29,6 +29,10 @@ TYPE_NAMES = {
 }
 
 
+# ISO-8601 date and time with a zone: a moment is only known with one.
+ZONED_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)\z"
+
+
 def spark_type(name: str | T.DataType) -> T.DataType:
     """The Spark type for a warehouse or Spark SQL type name."""
     if isinstance(name, T.DataType):
@@ -43,7 +47,7 @@ def from_text(text: Column, target: str | T.DataType) -> Column:
     """``text`` converted to ``target``; NULL when it does not convert.
 
     Integers are optional sign and digits; floats decimal numbers; booleans ``true`` or
-    ``false`` (any case); timestamps ISO-8601, with a zone when one is written.
+    ``false`` (any case); timestamps ISO-8601 with a zone.
     """
     t = spark_type(target)
     if isinstance(t, T.StringType):
@@ -55,7 +59,9 @@ def from_text(text: Column, target: str | T.DataType) -> Column:
     if isinstance(t, T.BooleanType):
         low = F.lower(text)
         return F.when(low == "true", F.lit(True)).when(low == "false", F.lit(False))
-    if isinstance(t, (T.TimestampType, T.TimestampNTZType, T.DateType)):
+    if isinstance(t, T.TimestampType):
+        return F.when(text.rlike(ZONED_TIME), text.try_cast(t))
+    if isinstance(t, (T.TimestampNTZType, T.DateType)):
         return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}"), text.try_cast(t))
     if isinstance(t, T.BinaryType):
         return F.try_to_binary(text, F.lit("base64"))

@@ -198,6 +198,19 @@ def key_error(value: Column, name: str, dtype: T.DataType) -> Column:
     return err
 
 
+def plain_decimal(value: Column) -> Column:
+    """A double's shortest decimal text without an exponent: ``0.0001``, not ``1.0E-4``."""
+    text = value.cast("string")
+    sign = F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    digits = F.regexp_replace(F.regexp_extract(text, r"^-?([0-9.]+)E", 1), r"\.0$|\.", "")
+    power = F.regexp_extract(text, r"E(-?[0-9]+)\z", 1).try_cast("int")
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    padded = F.rpad(digits, F.greatest(power + 2, F.length(digits)), "0")
+    large = F.concat(sign, F.substring(padded, F.lit(1), power + 1), F.lit("."),
+                     F.substring(padded, power + 2, F.length(padded)))
+    return F.when(power < 0, small).when(power >= 0, large).otherwise(text)
+
+
 def property_value(value: Column, name: str, dtype: T.DataType) -> Column:
     """``struct<value_type, value, exclude_from_indexes, error>`` for one typed value.
 
@@ -216,7 +229,7 @@ def property_value(value: Column, name: str, dtype: T.DataType) -> Column:
     elif wtype == "INTEGER":
         vtype, text = F.lit("INTEGER_VALUE"), value.cast("string")
     elif wtype == "FLOAT":
-        vtype, text = F.lit("DOUBLE_VALUE"), value.cast("double").cast("string")
+        vtype, text = F.lit("DOUBLE_VALUE"), plain_decimal(value.cast("double"))
     elif wtype == "BOOLEAN":
         vtype, text = F.lit("BOOLEAN_VALUE"), value.cast("string")
     elif wtype == "TIMESTAMP":

@@ -177,6 +177,7 @@ def replay_daily_merges(
     deleted: str = DELETED,
     ingest: str = INGEST,
     tiebreak: list[str] | None = None,
+    tables: list[str] | None = None,
 ) -> DataFrame:
     """The replica after one scheduled merge per day from ``first_day`` to ``last_day``.
 
@@ -190,6 +191,9 @@ def replay_daily_merges(
     3. each key's runs, at most one per day, are folded in day order over its replica
        row with the merge rules, inside a single SQL ``aggregate`` expression.
 
+    ``tables`` names the key columns that say which table a change belongs to, when several
+    are replayed together; a run then merges only the tables that received changes that day.
+
     NULL keys never match: every run whose newest NULL-key change is not a delete
     inserts another copy of that change.
     """
@@ -205,8 +209,13 @@ def replay_daily_merges(
                             else F.col(c) for c in need])
     del_rank = F.when(F.col(deleted).isNull(), 2).when(~F.col(deleted), 1).otherwise(0)
     order = F.struct(F.col(ts), del_rank, *[F.col(c) for c in (tiebreak or [])])
+    expanded = changes.select(*[F.col(c) for c in dict.fromkeys([*need, *(tiebreak or [])])],
+                              F.explode(runs).alias("_run"))
+    if tables:
+        grown = changes.select(*tables, ingest_c.alias("_run")).distinct()
+        expanded = expanded.join(grown, [*tables, "_run"], "left_semi")
     per_run = (
-        changes.select(*[F.col(c) for c in dict.fromkeys([*need, *(tiebreak or [])])], F.explode(runs).alias("_run"))
+        expanded
         .withColumn("_order", order)
         .groupBy(*keys, "_run")
         .agg(F.max_by(row_struct, F.col("_order")).alias("c"))
@@ -267,7 +276,7 @@ def merge_targets(rows: DataFrame, staging: Column, replica: Column, fields: str
     """
     names = rows.select(
         staging.alias("staging_table"), replica.alias("replica_table"),
-        F.explode(F.map_keys(F.col(fields))).alias("name"),
+        F.explode_outer(F.map_keys(F.col(fields))).alias("name"),
     ).distinct()
     return names.groupBy("staging_table", "replica_table").agg(
         F.array_sort(F.collect_list("name")).alias("columns")

@@ -46,12 +46,6 @@ def added_fields(rows: DataFrame, existing: list[str], hints: dict[str, str] | N
     return [T.StructField(r["column_name"], spark_type(r["column_type"])) for r in found]
 
 
-def hinted_fields(names: list[str], hints: dict[str, str] | None = None) -> list[T.StructField]:
-    """Struct fields for known new column names, typed by hint or as string, in name order."""
-    hints = hints or {}
-    return [T.StructField(n, spark_type(hints.get(n, "string"))) for n in sorted(names)]
-
-
 def evolve_table(spark: SparkSession, table: str, added: list[T.StructField]) -> None:
     """Append ``added`` columns to ``table`` in the given order."""
     if not added:
@@ -85,6 +79,16 @@ def convert_fields(rows: DataFrame, schema: T.StructType, fields: str = "fields"
     return staged.select(*[F.col(c) for c in keep], F.inline(F.array(out)))
 
 
+def conversion_error(fields: Column, hints: dict[str, str]) -> Column:
+    """The first hinted field whose text does not convert to its type; NULL when all do."""
+    problems = []
+    for name, kind in hints.items():
+        text = F.try_element_at(fields, F.lit(name))
+        problems.append(F.when(~converts(text, from_text(text, kind)),
+                               F.concat(F.lit(f"field {name} is not a valid {kind}: "), text)))
+    return F.coalesce(*problems, F.lit(None).cast("string"))
+
+
 def parse_schema_document(text: str) -> tuple[T.StructType, list[str]]:
     """A schema list ``[{name, type, mode}]`` (bare, or under ``"fields"`` or
     ``"BigQuery Schema"``) as a Spark schema and the names of its REQUIRED fields."""

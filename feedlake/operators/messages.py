@@ -13,7 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions import errors as E
+from feedlake.functions.convert import from_text
 from feedlake.functions.json import decode_payload, json_error, json_fields
+from feedlake.functions.time import utc_date
+from feedlake.operators import cdc
+from feedlake.operators.evolve import conversion_error
 
 SCHEMA_FIELD = "_metadata_schema"
 TABLE_FIELD = "_metadata_table"
@@ -103,6 +107,30 @@ def failed_messages(routed: DataFrame) -> DataFrame:
     )
 
 
+def checked_messages(messages: DataFrame, hints: dict[str, str]) -> DataFrame:
+    """Messages parsed and routed, with ``failure`` saying why one cannot be staged: it does
+    not parse, names no usable destination, or has a hinted field of another type."""
+    routed = route_messages(parse_messages(messages))
+    return routed.withColumn("failure", F.coalesce(failure_message(routed), conversion_error(F.col("routed"), hints)))
+
+
+CHANGE_KEYS = ["dataset", "table_name", "ID"]
+
+
+def change_rows(rows: DataFrame) -> DataFrame:
+    """Routed rows (with ``publish_time``) as changes to merge: keyed by destination and ``ID``
+    as sent, with the change's time and delete flag, all ``fields``, and the UTC publish day
+    as ingestion day."""
+    fields = F.col("fields")
+    return rows.select(
+        "dataset", "table_name", _field(fields, "ID").alias("ID"),
+        from_text(_field(fields, cdc.TS), "timestamp").alias(cdc.TS),
+        from_text(_field(fields, cdc.DELETED), "boolean").alias(cdc.DELETED),
+        "fields", "publish_time", "message_id",
+        F.coalesce(utc_date(F.col("publish_time")), F.lit("1970-01-01").cast("date")).alias(cdc.INGEST),
+    )
+
+
 def message_dead_letters(failed: DataFrame, error_col: str = "error_message") -> DataFrame:
     """Dead-letter table rows for failed messages: publish time, payload as text and bytes,
     sorted attributes, error and (no) stack trace."""

@@ -7,20 +7,18 @@ Messages are parsed once into ``ok``/``fields``/``error_message`` rows
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlake.functions import errors as E
 from feedlake.functions.json import format_template as fill_template
-from feedlake.functions.time import from_utc_text, utc_date, utc_hour
+from feedlake.functions.time import from_utc_text, utc_hour
 from feedlake.operators import cdc
 from feedlake.operators import evolve as ev
 from feedlake.operators import messages as M
 from feedlake.session import run_folder, unique_name
-from feedlake.sources import sinks
+from feedlake.sources import destinations, sinks
 from feedlake.sources.tables import read_table, spread
 
 AS_OF = "2026-03-31"
@@ -201,55 +199,29 @@ def evolve_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_evolving(spark: SparkSession, rows: DataFrame, table: str, hints: dict[str, str] | None = None,
-                  fields: str = "fields", root: str | None = None,
-                  batch_id: int | str | None = None,
-                  names: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+                  root: str | None = None, batch_id: int | str = 0) -> tuple[DataFrame, DataFrame]:
     """Add the rows' new columns to ``table``, then append the rows converted to its types.
 
-    A missing table is created under ``root`` from the rows' own fields. With a
-    ``batch_id`` the table is kept per batch and the rows replace that batch, so a
-    replayed micro-batch does not add its rows twice. Returns ``(appended,
-    dead_letters)``: the appended rows read back from what this load wrote, and the
-    rows whose values do not convert (with their non-field columns). ``names``, when
-    the caller already knows the rows' field names, saves the discovery pass.
+    The table keeps its rows per batch (:func:`sinks.append_batch`), so loading a batch
+    again replaces its rows. Returns ``(appended, dead_letters)``: this batch's rows read
+    back, and the rows whose values do not convert, with their non-field columns.
     """
-    def added(existing: list[str]) -> list[T.StructField]:
-        if names is None:
-            return ev.added_fields(rows, existing, hints, fields)
-        return ev.hinted_fields(sorted(set(names) - set(existing)), hints)
-
-    if spark.catalog.tableExists(table):
-        ev.evolve_table(spark, table, added(spark.table(table).columns))
-    elif batch_id is None:
-        sinks.ensure_table(spark, table, T.StructType(added([])), root)
-    else:
-        first = added([sinks.BATCH_COLUMN])
-        schema = T.StructType([*first, T.StructField(sinks.BATCH_COLUMN, T.StringType())])
-        sinks.ensure_table(spark, table, schema, root, [sinks.BATCH_COLUMN])
+    ev.evolve_table(spark, table, ev.added_fields(rows, spark.table(table).columns, hints))
     schema = T.StructType([f for f in spark.table(table).schema.fields if f.name != sinks.BATCH_COLUMN])
-    keep = [c for c in rows.columns if c != fields and c not in schema.names]
-    converted = ev.convert_fields(rows, schema, fields=fields, keep=keep).persist()
-    good = converted.where(F.col("convert_error").isNull()).select(*schema.names)
-    bad = converted.where(F.col("convert_error").isNotNull())
-    if batch_id is not None:
-        sinks.append_batch(good, table, root, batch_id)
-        appended = spark.table(table).where(F.col(sinks.BATCH_COLUMN) == str(batch_id)).select(*schema.names)
-        return appended, bad
-    location = spark.sql(f"DESCRIBE TABLE EXTENDED {sinks.quote(table)}").where("col_name = 'Location'").first()[1]
-    before = set(sinks.list_files(spark, location))
-    good.write.mode("append").insertInto(table)
-    added = [p for p in sinks.list_files(spark, location) if p not in before]
-    appended = spark.read.schema(schema).parquet(*added) if added else spark.createDataFrame([], schema)
-    return appended, bad
+    keep = [c for c in rows.columns if c != "fields" and c not in schema.names]
+    converted = ev.convert_fields(rows, schema, keep=keep)
+    sinks.append_batch(converted.where(F.col("convert_error").isNull()).select(*schema.names), table, root, batch_id)
+    appended = spark.table(table).where(F.col(sinks.BATCH_COLUMN) == str(batch_id)).select(*schema.names)
+    return appended, converted.where(F.col("convert_error").isNotNull())
 
 
 def load_evolving_table(spark: SparkSession, folder: str) -> DataFrame:
     """Routed ``oms.orders`` rows loaded into a copy of the replica that gains new columns."""
     root = run_folder(spark, "evolving")
     table = unique_name("orders_copy")
-    sinks.replace_table(read_table(spark, folder, "order_replica"), table, root)
+    sinks.append_batch(read_table(spark, folder, "order_replica"), table, root, "replica")
     rows = destination_rows(spark, folder, "oms", "orders", keep=MESSAGE_COLUMNS)
-    appended, rejected = load_evolving(spark, rows, table, ev.CDC_HINTS, root=root)
+    appended, rejected = load_evolving(spark, rows, table, ev.CDC_HINTS, root, "messages")
     write_conversion_dead_letters(rejected, f"{table}_dead_letters", root)
     return appended
 
@@ -262,34 +234,16 @@ def load_evolving_records(spark: SparkSession, folder: str) -> DataFrame:
     rows = instruments.select(F.from_json(as_json, "map<string,string>").alias("fields"))
     root = run_folder(spark, "records")
     table = unique_name("instrument_records")
-    schema = T.StructType([T.StructField("instrument_id", T.LongType()), T.StructField("ticker", T.StringType())])
-    sinks.ensure_table(spark, table, schema, root)
-    load_evolving(spark, rows, table)
-    return spark.table(table)
+    sinks.append_batch(instruments.select("instrument_id", "ticker").limit(0), table, root, "first")
+    load_evolving(spark, rows, table, root=root, batch_id="records")
+    return sinks.read_batches(spark, table)
 
 
 def write_routed_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Every routed message written to its own destination in one pass; rows and columns per table."""
     rows = M.routed_rows(routed_messages(spark, folder))
-    location = run_folder(spark, "routed")
-    rows.write.partitionBy("dataset", "table_name").parquet(location)
-    return routed_table_summary(spark.read.parquet(location))
-
-
-def routed_table_summary(written: DataFrame) -> DataFrame:
-    """Rows and sorted column names per destination, from routed rows read back."""
-    counts = written.groupBy("dataset", "table_name").agg(F.count(F.lit(1)).alias("rows"))
-    names = written.select("dataset", "table_name", F.explode(F.map_keys("fields")).alias("c")).distinct()
-    cols = names.groupBy("dataset", "table_name").agg(F.array_sort(F.collect_list("c")).alias("columns"))
-    return counts.join(cols, ["dataset", "table_name"], "left").select(
-        "dataset", "table_name", "rows", F.coalesce("columns", F.array().cast("array<string>")).alias("columns")
-    )
-
-
-def read_routed_table(written: DataFrame, dataset: str, table: str, columns: list[str]) -> DataFrame:
-    """One destination of a routed write as a table of string columns."""
-    part = written.where((F.col("dataset") == dataset) & (F.col("table_name") == table))
-    return part.select(*[F.try_element_at(F.col("fields"), F.lit(c)).alias(c) for c in columns])
+    tables = destinations.write_tables(rows, run_folder(spark, "routed"), unique_name("routed") + "__")
+    return destinations.summarize_tables(spark, tables)
 
 
 def stage_routed(spark: SparkSession, msgs: DataFrame, root: str, prefix: str,
@@ -297,64 +251,62 @@ def stage_routed(spark: SparkSession, msgs: DataFrame, root: str, prefix: str,
                  hints: dict[str, str] | None = None) -> dict[tuple[str, str], str]:
     """Stage messages into one evolving table per destination; failures become dead letters.
 
-    The routed rows are written once, partitioned by destination; each destination
-    then evolves its own table and appends its partition. Returns the staging table
-    name of every destination.
+    A message fails when it does not parse, names no usable destination, or has a hinted
+    field that does not convert. Every message is in one output, once. Returns the staging
+    table of every destination in ``msgs``.
     """
     hints = ev.CDC_HINTS if hints is None else hints
-    routed = M.route_messages(M.parse_messages(msgs)).persist()
-    rows = M.routed_rows(routed)
-    location = f"{root}/routed-{batch_id}"
-    rows.write.mode("overwrite").partitionBy("dataset", "table_name").parquet(location)
-    written = spark.read.parquet(location)
-    # One distributed pass finds every destination's field names; only the short
-    # (destination, names) list reaches the driver.
-    names_per_dest = written.select("dataset", "table_name", F.explode(F.map_keys("fields")).alias("n")).distinct() \
-        .groupBy("dataset", "table_name").agg(F.collect_list("n").alias("names")).collect()
-    tables: dict[tuple[str, str], str] = {}
-    convert_failures = []
-    for row in sorted(names_per_dest, key=lambda r: (r["dataset"], r["table_name"])):
-        ds, tb = row["dataset"], row["table_name"]
-        # Catalog names ignore case while destinations do not, so the exact name is hashed in.
-        table = f"{prefix}{ds}__{tb}__{hashlib.sha1(f'{ds}.{tb}'.encode()).hexdigest()[:8]}"
-        part = written.where((F.col("dataset") == ds) & (F.col("table_name") == tb)).select("message_id", "fields")
-        _, bad = load_evolving(spark, part, table, hints, root=root, batch_id=batch_id, names=list(row["names"]))
-        convert_failures.append(bad.select("message_id", "convert_error"))
-        tables[(ds, tb)] = table
-    failed = M.failed_messages(routed).select(*msgs.columns, "original", "failure")
-    for bad in convert_failures:
-        failed = failed.unionByName(
-            routed.join(bad.dropDuplicates(["message_id"]), "message_id")
-            .select(*msgs.columns, "original", F.col("convert_error").alias("failure"))
-        )
-    sinks.append_batch(M.message_dead_letters(failed, "failure"), dead_letter_table, root, batch_id)
-    routed.unpersist()
-    return tables
+    checked = M.checked_messages(msgs, hints).persist()
+    try:
+        sinks.append_batch(M.message_dead_letters(checked.where("failure IS NOT NULL"), "failure"),
+                           dead_letter_table, root, batch_id)
+        return destinations.write_tables(M.routed_rows(checked.where("failure IS NULL")), root, prefix, hints, batch_id)
+    finally:
+        checked.unpersist()
 
 
 def stage_changes_routed(spark: SparkSession, folder: str) -> DataFrame:
     """Whole staging job: parse, route to per-destination evolving tables, dead-letter failures."""
-    root = run_folder(spark, "staging")
     prefix = unique_name("stg") + "__"
-    tables = stage_routed(spark, messages(spark, folder), root, prefix, prefix + "dead_letters")
-    rows = []
-    for (ds, tb), table in tables.items():
-        t = spark.table(table)
-        rows.append((ds, tb, t.count(), sorted(c for c in t.columns if c != sinks.BATCH_COLUMN)))
-    return spark.createDataFrame(rows, "dataset string, table_name string, rows bigint, columns array<string>")
+    tables = stage_routed(spark, messages(spark, folder), run_folder(spark, "staging"), prefix, prefix + "dead_letters")
+    return destinations.summarize_tables(spark, tables)
 
 
 def messages_merge_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Batch CDC: routed ``oms.orders`` messages typed, staged by UTC day and merged into the replica."""
+    """Batch CDC: routed ``oms.orders`` messages typed, staged under the day of the run and
+    merged into the replica, however old they are."""
+    root = run_folder(spark, "merge_batch")
     replica = read_table(spark, folder, "order_replica")
-    parsed = M.route_messages(M.parse_messages(messages(spark, folder)))
-    rows = M.routed_rows(parsed, keep=MESSAGE_COLUMNS).where(
-        (F.col("dataset") == "oms") & (F.col("table_name") == "orders")
-    )
+    rows = destination_rows(spark, folder, "oms", "orders", keep=MESSAGE_COLUMNS)
     converted = ev.convert_fields(rows, replica.schema, keep=["message_id", *MESSAGE_COLUMNS])
     write_conversion_dead_letters(converted.where(F.col("convert_error").isNotNull()),
-                                  unique_name("orders_dead_letters"), run_folder(spark, "merge_batch"))
-    staged = converted.where(F.col("convert_error").isNull()).withColumn(cdc.INGEST, utc_date(F.col("publish_time")))
-    retained = cdc.retention_filter(staged, AS_OF, RETENTION_DAYS)
-    return cdc.merge_changes(replica, retained, ["ID"], columns=replica.columns,
-                             tiebreak=["publish_time", "message_id"])
+                                  unique_name("orders_dead_letters"), root)
+    typed = converted.where(F.col("convert_error").isNull()).select("message_id", "publish_time", *replica.columns)
+    staging = sinks.append_table(typed.withColumn(cdc.INGEST, F.lit(AS_OF).cast("date")),
+                                 unique_name("orders_staging"), root, partition_by=[cdc.INGEST])
+    return cdc.merge_changes(replica, cdc.retention_filter(staging, AS_OF, RETENTION_DAYS), ["ID"],
+                             columns=replica.columns, tiebreak=["publish_time", "message_id"])
+
+
+def replicate_all_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole CDC job for every table: all messages staged, merged day by day into one replica
+    table per destination, and the replicas' rows read back.
+
+    The daily merges are replayed per key in one pass instead of one job per day and table.
+    """
+    root = run_folder(spark, "replicas")
+    staging, replicas = unique_name("staging") + "__", unique_name("replica") + "__"
+    msgs = messages(spark, folder)
+    stage_routed(spark, msgs, root, staging, staging + "dead_letters")
+    accepted = M.checked_messages(msgs, ev.CDC_HINTS).where("failure IS NULL")
+    # Maps cannot be ordered, which the replay needs, so it carries their entries.
+    changes = M.change_rows(M.routed_rows(accepted, keep=("publish_time",))).withColumn(
+        "fields", F.map_entries("fields"))
+    empty = spark.createDataFrame([], changes.drop("publish_time", "message_id", cdc.INGEST).schema)
+    merged = cdc.replay_daily_merges(
+        empty, changes, M.CHANGE_KEYS, "0001-01-01", "9999-12-31", days=RETENTION_DAYS,
+        tiebreak=["publish_time", "message_id"], tables=["dataset", "table_name"])
+    rows = merged.select("dataset", "table_name", F.map_from_entries("fields").alias("fields"))
+    tables = destinations.write_tables(rows, root, replicas, ev.CDC_HINTS)
+    return destinations.read_tables(
+        spark, tables, {"ID": "string", cdc.TS: "timestamp", cdc.DELETED: "boolean"})

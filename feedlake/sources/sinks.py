@@ -25,9 +25,14 @@ BATCH_COLUMN = "batch_id"
 WINDOW_TIME_FORMAT = "yyyy-MM-dd'T'HH-mm-ss"
 
 
+def quote_part(name: str) -> str:
+    """One name, such as a column's, quoted for SQL; a dot in it is part of the name."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def quote(name: str) -> str:
     """A table name quoted for SQL, part by part."""
-    return ".".join(f"`{part.replace('`', '``')}`" for part in name.split("."))
+    return ".".join(quote_part(part) for part in name.split("."))
 
 
 def _jfs(spark: SparkSession, path: str):
@@ -91,7 +96,7 @@ def ensure_table(
     if spark.catalog.tableExists(table):
         return False
     location = f"{root.rstrip('/')}/{table}"
-    cols = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+    cols = ", ".join(f"{quote_part(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
     parts = f" PARTITIONED BY ({', '.join(quote(c) for c in partition_by)})" if partition_by else ""
     spark.sql(f"CREATE TABLE {quote(table)} ({cols}) USING parquet{parts} LOCATION '{location}'")
     return True

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.functions.time import utc_date
 from feedlake.operators import cdc
 from feedlake.operators import evolve as ev
 from feedlake.operators import messages as M
@@ -77,39 +76,61 @@ def throttle_per_key(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.read_batches(spark, table)
 
 
-def cdc_merge_writer(replica_table: str, dataset: str, table: str, root: str, staging_prefix: str,
-                     dead_letter_table: str, as_of: str, days: int):
+REPLICA_COLUMNS = [*M.CHANGE_KEYS, cdc.TS, cdc.DELETED, "fields"]
+
+
+def replica_rows(table: DataFrame, dataset: str, name: str) -> DataFrame:
+    """A replica table's rows in the form that holds the rows of every replica."""
+    pairs = [x for c in table.columns for x in (F.lit(c), F.col(c).cast("string"))]
+    return table.select(F.lit(dataset).alias("dataset"), F.lit(name).alias("table_name"), F.col("ID").cast("string"),
+                        cdc.TS, cdc.DELETED, F.create_map(*pairs).alias("fields"))
+
+
+def cdc_merge_writer(replicas: str, changes: str, root: str, staging_prefix: str, dead_letter_table: str, days: int):
     """A ``foreachBatch`` function: stage the batch's messages into evolving per-destination
-    tables, then merge the batch's changes into the replica once, publishing a new version.
+    tables, then merge every replica that received changes once, publishing a new version.
 
-    The merge is idempotent for non-NULL keys, so a replayed batch leaves the replica
-    as it was; staging and dead letters are written under the batch id.
+    ``replicas`` holds the rows of all replicas and ``changes`` all changes so far. A merge
+    takes the changes that are at most ``days`` older than the batch's newest day, from
+    earlier batches too, so that a late change cannot bring back a row deleted since. A
+    replayed batch replaces what it staged and leaves the replicas as they were, but for
+    rows with a NULL ID, which never match.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         message_jobs.stage_routed(spark, batch, root, staging_prefix, dead_letter_table, batch_id)
-        replica = spark.table(replica_table)
-        parsed = M.route_messages(M.parse_messages(batch))
-        rows = M.routed_rows(parsed, keep=("publish_time",)).where(
-            (F.col("dataset") == dataset) & (F.col("table_name") == table))
-        converted = ev.convert_fields(rows, replica.schema, keep=["message_id", "publish_time"])
-        staged = converted.where(F.col("convert_error").isNull()).withColumn(cdc.INGEST, utc_date(F.col("publish_time")))
-        if staged.isEmpty():
+        accepted = M.checked_messages(batch, ev.CDC_HINTS).where("failure IS NULL")
+        sinks.append_batch(M.change_rows(M.routed_rows(accepted, keep=("publish_time",))), changes, root, batch_id)
+        arrived = spark.table(changes).where(F.col(sinks.BATCH_COLUMN) == str(batch_id))
+        newest = arrived.agg(F.max(cdc.INGEST)).first()[0]
+        if newest is None:
             return
-        merged = cdc.merge_changes(replica, cdc.retention_filter(staged, as_of, days), ["ID"],
-                                   columns=replica.columns, tiebreak=["publish_time", "message_id"])
-        sinks.replace_table(merged, replica_table, root)
+        retained = cdc.retention_filter(sinks.read_batches(spark, changes), newest, days).join(
+            arrived.select("dataset", "table_name").distinct(), ["dataset", "table_name"], "left_semi")
+        merged = cdc.merge_changes(spark.table(replicas), retained, M.CHANGE_KEYS, columns=REPLICA_COLUMNS,
+                                   tiebreak=["publish_time", "message_id"])
+        sinks.replace_table(merged, replicas, root)
     return write
 
 
-def cdc_stream_merge(spark: SparkSession, folder: str, as_of: str = "2026-03-31", days: int = 3) -> DataFrame:
-    """Streaming CDC into the order replica; the replica after all input is processed."""
+def read_replicas(spark: SparkSession, replicas: str) -> DataFrame:
+    """The newest version of the replicas; a stream publishes versions from a session of its own."""
+    spark.catalog.refreshTable(replicas)
+    return spark.table(replicas)
+
+
+def start_cdc_merge(stream: DataFrame, writer, checkpoint: str, interval: str | None = None):
+    """Merge once per ``interval``, or once per micro-batch of the input at hand when ``None``."""
+    started = stream.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
+    return (started.trigger(processingTime=interval) if interval else started.trigger(availableNow=True)).start()
+
+
+def cdc_stream_merge(spark: SparkSession, folder: str, days: int = 3) -> DataFrame:
+    """Streaming CDC into one replica per destination; the replicas' rows after all input is
+    processed. The order replica starts from ``order_replica``, the others empty."""
     root = run_folder(spark, "cdc_stream")
-    replica_table = unique_name("order_replica")
-    sinks.replace_table(read_table(spark, folder, "order_replica"), replica_table, root)
-    prefix = unique_name("stg") + "__"
-    writer = cdc_merge_writer(replica_table, "oms", "orders", root, prefix, prefix + "dead_letters", as_of, days)
-    query = (message_stream(spark, folder).writeStream.foreachBatch(writer)
-             .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
-    run_available(query)
-    return spark.table(replica_table)
+    replicas, prefix = unique_name("replicas"), unique_name("stg") + "__"
+    sinks.replace_table(replica_rows(read_table(spark, folder, "order_replica"), "oms", "orders"), replicas, root)
+    writer = cdc_merge_writer(replicas, prefix + "changes", root, prefix, prefix + "dead_letters", days)
+    run_available(start_cdc_merge(message_stream(spark, folder), writer, f"{root}/checkpoint"))
+    return read_replicas(spark, replicas)

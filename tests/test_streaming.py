@@ -3,6 +3,8 @@ checkpoint, and a replayed micro-batch does not duplicate rows."""
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 
 import pyarrow.parquet as pq
@@ -110,3 +112,37 @@ def test_message_stream_matches_batch(spark, small, scratch):
     batch = M.route_messages(M.parse_messages(spark.read.parquet(f"{small}/inbound_messages.parquet")))
     assert spark_rows(sinks.read_batches(spark, rows)) == spark_rows(M.routed_rows(batch))
     assert sinks.read_batches(spark, dead).count() == M.failed_messages(batch).count()
+
+
+def _change(day: int, **fields) -> tuple:
+    """A made-up change message of day ``day`` in March 2026."""
+    text = f"2026-03-{day:02d}T10:00:00Z"
+    body = {"_metadata_schema": "oms", "_metadata_timestamp": text, "_metadata_deleted": False} | fields
+    return f"{day}-{fields}", dt.datetime.fromisoformat(text), None, json.dumps(body).encode()
+
+
+def test_cdc_stream_merges_every_replica_across_a_restart(spark, scratch):
+    first = [_change(2, _metadata_table="orders", ID=1, qty=5), _change(2, _metadata_table="orders", ID=2, qty=6),
+             _change(2, _metadata_table="fills", ID=1, px="a")]
+    second = [_change(3, _metadata_table="orders", ID=1, qty=7), _change(3, _metadata_table="orders", ID=2, _metadata_deleted=True),
+              _change(3, _metadata_table="fills", ID=2, px="b"), _change(3, _metadata_table="fills", ID=1, _metadata_deleted=True)]
+    # Older than the delete of order 2, so it must not bring the order back.
+    third = [_change(2, _metadata_table="orders", ID=2, qty=8)]
+    schema = "message_id string, publish_time timestamp, attributes map<string,string>, payload binary"
+    empty = spark.createDataFrame([], "ID long, _metadata_timestamp timestamp, _metadata_deleted boolean")
+    sinks.replace_table(stream_messages.replica_rows(empty, "oms", "orders"), "replicas_t", scratch)
+    writer = stream_messages.cdc_merge_writer("replicas_t", "changes_t", scratch, "cdc_stg_t__", "cdc_dead_t", days=3)
+    for part, rows in enumerate([first, second, third]):
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/inbox/inbound_messages-{part}.parquet")
+        stream = stream_messages.message_stream(spark, f"{scratch}/inbox")
+        run_available(stream_messages.start_cdc_merge(stream, writer, f"{scratch}/checkpoint"))
+    got = {(r["table_name"], r["ID"]): (r["fields"].get("qty"), r["fields"].get("px"))
+           for r in stream_messages.read_replicas(spark, "replicas_t").collect()}
+    assert got == {("orders", "1"): ("7", None), ("fills", "2"): (None, "b")}
+
+
+def test_streaming_replicas_of_the_given_tables(spark, small):
+    replicas = stream_messages.cdc_stream_merge(spark, small)
+    assert replicas.select("table_name").distinct().count() > 1
+    keyed = replicas.where("ID IS NOT NULL")
+    assert keyed.count() == keyed.select("dataset", "table_name", "ID").distinct().count()
