@@ -407,6 +407,22 @@ def latest_order_state(tagged: DataFrame) -> DataFrame:
     )
 
 
+def auction_imbalances(tagged: DataFrame) -> DataFrame:
+    """Per symbol, session date and auction type, the last published imbalance and the largest.
+
+    ``peak_imbalance`` is the total imbalance farthest from 0, with its sign; of two equally
+    far the earlier. A line read twice counts once.
+    """
+    rows = tagged.where((F.col(ROUTE) == "I") & F.col(ERROR).isNull()).dropDuplicates(["source_file", "line_no"])
+    order = [F.col(EVENT_TIME), F.col("sequence_number"), F.col("source_file"), F.col("line_no")]
+    last = F.struct(F.col(EVENT_TIME).alias("last_event_time"), "price", "total_imbalance", "market_imbalance")
+    return rows.groupBy("stock_symbol", SESSION_DATE, "auction_type").agg(
+        F.max_by(last, F.struct(*order)).alias("last"),
+        F.min_by("total_imbalance", F.struct(-F.abs("total_imbalance"), *order)).alias("peak_imbalance"),
+        F.count(F.lit(1)).alias("updates"),
+    ).select("stock_symbol", SESSION_DATE, "auction_type", "last.*", "peak_imbalance", "updates")
+
+
 def symbol_session_summary(tagged: DataFrame) -> DataFrame:
     """Per symbol and session date over loaded lines: messages of each layout, first and
     last event time, and the lowest and highest non-zero price.

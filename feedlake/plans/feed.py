@@ -228,3 +228,8 @@ def book_depth(spark: SparkSession, folder: str) -> DataFrame:
 def feed_load_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per file: lines read, loaded, rejected and dropped, which always add up."""
     return ops.load_counts(tagged_book(spark, folder))
+
+
+def auction_imbalances(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol, session day and auction type: the last published imbalance and the largest."""
+    return ops.auction_imbalances(tagged_book(spark, folder))
