@@ -63,6 +63,10 @@ def point_table(spark: SparkSession, table: str, location: str, schema: T.Struct
     """Make ``table`` read the Parquet files at ``location``: create it, or repoint it."""
     make_folder(spark, location)
     if spark.catalog.tableExists(table):
+        present = {c.lower() for c in spark.table(table).columns}
+        added = [f"{quote_part(f.name)} {f.dataType.simpleString()}" for f in schema.fields if f.name.lower() not in present]
+        if added:
+            spark.sql(f"ALTER TABLE {quote(table)} ADD COLUMNS ({', '.join(added)})")
         spark.sql(f"ALTER TABLE {quote(table)} SET LOCATION '{location}'")
         spark.catalog.refreshTable(table)
     else:

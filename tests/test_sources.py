@@ -53,3 +53,9 @@ def test_query_source_and_spread(spark):
     assert spread(one, 4).rdd.getNumPartitions() == 4
     many = spark.range(10).repartition(6)
     assert spread(many, 4).rdd.getNumPartitions() == 6
+
+
+def test_replacing_a_table_keeps_new_columns(spark, scratch):
+    sinks.replace_table(spark.createDataFrame([(1,)], "a int"), "widened_t", scratch)
+    table = sinks.replace_table(spark.createDataFrame([(2, "x")], "a int, b string"), "widened_t", scratch)
+    assert [tuple(r) for r in table.collect()] == [(2, "x")]
