@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,23 +92,24 @@ def cdc_merge_writer(replicas: str, changes: str, root: str, staging_prefix: str
     """A ``foreachBatch`` function: stage the batch's messages into evolving per-destination
     tables, then merge every replica that received changes once, publishing a new version.
 
-    ``replicas`` holds the rows of all replicas and ``changes`` all changes so far. A merge
-    takes the changes that are at most ``days`` older than the batch's newest day, from
-    earlier batches too, so that a late change cannot bring back a row deleted since. A
-    replayed batch replaces what it staged and leaves the replicas as they were, but for
-    rows with a NULL ID, which never match.
+    ``replicas`` holds the rows of all replicas and ``changes`` all changes so far, dated by
+    the UTC day their batch ran. A merge takes the whole batch, however old its messages, and
+    the changes that came in the ``days`` before, so that a late change cannot bring back a row
+    deleted since. A replayed batch replaces what it staged and leaves the replicas as they
+    were, but for rows with a NULL ID, which never match.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        today = dt.datetime.now(dt.timezone.utc).date()
         message_jobs.stage_routed(spark, batch, root, staging_prefix, dead_letter_table, batch_id)
         accepted = M.checked_messages(batch, ev.CDC_HINTS).where("failure IS NULL")
-        sinks.append_batch(M.change_rows(M.routed_rows(accepted, keep=("publish_time",))), changes, root, batch_id)
+        rows = M.change_rows(M.routed_rows(accepted, keep=("publish_time",)))
+        sinks.append_batch(rows.withColumn(cdc.INGEST, F.lit(today)), changes, root, batch_id)
         arrived = spark.table(changes).where(F.col(sinks.BATCH_COLUMN) == str(batch_id))
-        newest = arrived.agg(F.max(cdc.INGEST)).first()[0]
-        if newest is None:
+        if arrived.isEmpty():
             return
-        retained = cdc.retention_filter(sinks.read_batches(spark, changes), newest, days).join(
-            arrived.select("dataset", "table_name").distinct(), ["dataset", "table_name"], "left_semi")
+        retained = cdc.retention_filter(sinks.read_batches(spark, changes), today, days).join(
+            F.broadcast(arrived.select("dataset", "table_name").distinct()), ["dataset", "table_name"], "left_semi")
         merged = cdc.merge_changes(spark.table(replicas), retained, M.CHANGE_KEYS, columns=REPLICA_COLUMNS,
                                    tiebreak=["publish_time", "message_id"])
         sinks.replace_table(merged, replicas, root)

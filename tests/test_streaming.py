@@ -141,6 +141,19 @@ def test_cdc_stream_merges_every_replica_across_a_restart(spark, scratch):
     assert got == {("orders", "1"): ("7", None), ("fills", "2"): (None, "b")}
 
 
+def test_cdc_stream_merges_a_backlog_whole(spark, scratch):
+    rows = [_change(day, _metadata_table="orders", ID=day) for day in (2, 9, 20)]
+    undated = _change(3, _metadata_table="fills", ID=3)
+    rows.append((undated[0], None, *undated[2:]))
+    schema = "message_id string, publish_time timestamp, attributes map<string,string>, payload binary"
+    empty = spark.createDataFrame([], "ID long, _metadata_timestamp timestamp, _metadata_deleted boolean")
+    sinks.replace_table(stream_messages.replica_rows(empty, "oms", "orders"), "backlog_t", scratch)
+    write = stream_messages.cdc_merge_writer("backlog_t", "backlog_changes_t", scratch, "backlog_stg_t__", "backlog_dead_t", days=3)
+    write(spark.createDataFrame(rows, schema), 0)
+    got = {(r["table_name"], r["ID"]) for r in stream_messages.read_replicas(spark, "backlog_t").collect()}
+    assert got == {("orders", "2"), ("orders", "9"), ("orders", "20"), ("fills", "3")}
+
+
 def test_streaming_replicas_of_the_given_tables(spark, small):
     replicas = stream_messages.cdc_stream_merge(spark, small)
     assert replicas.select("table_name").distinct().count() > 1
