@@ -44,7 +44,11 @@ _TOKEN = re.compile(
     (?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+')*+(?=>)|[^>]*+)>""",
     re.S | re.X,
 )
-_INVISIBLE = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+_MAY_HIDE = re.compile(r"hidden|style", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]++)))?""")
+# A value's ";" may stand in quotes or brackets.
+_DECLARATION = re.compile(r"""(?:^|;)\s*+([\w-]++)\s*+:((?:[^;"'(]++|"[^"]*+"|'[^']*+'|\([^)]*+\)|["'(])*+)""")
+_STYLE_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
 _SPACES = re.compile(r"[ \t\r\n\f]+")
 
 
@@ -55,6 +59,21 @@ class Node:
     children: list = field(default_factory=list)  # nodes and strings
 
 
+def invisible(attributes: str) -> bool:
+    """Whether an element's attribute ``hidden`` or its own style hides it.
+
+    Of attributes with one name the first counts, of style declarations the last important one."""
+    if not _MAY_HIDE.search(attributes):
+        return False
+    values: dict[str, str] = {}
+    for name, *value in _ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), "".join(value))
+    declared = _DECLARATION.findall(_STYLE_COMMENT.sub(" ", html.unescape(values.get("style", ""))))
+    declared.sort(key=lambda d: "!" in d[1])
+    style = {name.lower(): value.split("!")[0].strip().lower() for name, value in declared}
+    return "hidden" in values or style.get("display") == "none" or style.get("visibility") == "hidden"
+
+
 def parse(page: str) -> Node:
     """The tree of a page. Elements nested deeper than ``MAX_DEPTH`` become siblings."""
     root = Node("html")
@@ -76,7 +95,7 @@ def parse(page: str) -> Node:
             continue
         if tag in IMPLIED_ENDS:
             _end(open_, *IMPLIED_ENDS[tag])
-        node = Node(tag, tag in HIDDEN or bool(_INVISIBLE.search(found["attributes"])))
+        node = Node(tag, tag in HIDDEN or invisible(found["attributes"]))
         open_[-1].children.append(node)
         if tag in RAW:
             close = re.compile(rf"</{tag}\s*>", re.I).search(page, at)

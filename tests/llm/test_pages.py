@@ -16,6 +16,9 @@ CASES = {
     "<pre>a  b\n  c</pre>": "a  b\n  c",
     "1 &lt; 2 &amp; 3 < 4 <3": "1 < 2 & 3 < 4 <3",
     "<a title='>'>link</a> <img alt=x> after <input hidden>": "link after",
+    "<p title='the hidden cost'>a<p class=\"menu hidden md:block\">b<p data-x='display:none'>c<p aria-hidden=true>d": "a\n\nb\n\nc\n\nd",
+    "<b class=x HIDDEN=''>no</b><b style=visibility:hidden>no</b><b style='color:red; DISPLAY : none !important'>no</b>yes": "yes",
+    "<b style='display:none; display:block'>a</b><b style=\"background:url(x;display:none)\">b</b>": "ab",
     "": "",
     "<p": "<p",
 }
