@@ -18,6 +18,16 @@ def test_stages_keep_columns_and_clean_documents(spark, odd):
     assert tokens.count() == path_rows and tokens.where("n_tokens = 0").count() == 0
 
 
+def test_near_duplicates_with_missing_and_shared_ids(spark):
+    texts = [" ".join(f"{word}{i}" for i in range(60)) for word in "abcdef"]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (7, texts[3]), (9, texts[4]), (8, texts[4]),
+            (None, texts[4]), (None, texts[5]), (None, texts[5])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    want = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[4]), (None, texts[5])]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(want, key=str)
+
+
 def test_no_documents(spark, tmp_path, small):
     spark.read.parquet(f"{small}/documents.parquet").limit(0).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
