@@ -22,8 +22,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """Drop documents without a letter of text or without a likely language.
 
     The languages are learned from the labelled documents themselves; labels stay as they are.
+    Without any label nothing is known of languages, and all documents stay.
     """
     model = language.train(docs.where(~language.held_out()), "doc_id")
+    if model is None:
+        return docs
     kept = language.predict(docs, model).where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE))
     return kept.select(*docs.columns)
 

@@ -28,6 +28,11 @@ def test_near_duplicates_with_missing_and_shared_ids(spark):
     assert sorted(map(tuple, kept.collect()), key=str) == sorted(want, key=str)
 
 
+def test_documents_without_any_language_label_stay(spark):
+    docs = spark.createDataFrame([(1, "Some text.", None), (2, "Noch ein Text.", None)], "doc_id long, text string, lang string")
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == 2
+
+
 def test_no_documents(spark, tmp_path, small):
     spark.read.parquet(f"{small}/documents.parquet").limit(0).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
