@@ -6,15 +6,17 @@ union. Pairs are found along chosen paths, without comparing all of them:
 * Documents with equal sets are one member. Each member gets a signature: the smallest token of
   its set under each of 64 hash functions. Two sets have the same smallest token as often as the
   similarity says.
-* A tree splits the members by one smallest token. Members in one node whose signatures look
-  alike are compared with the node's first member, on the full texts, which joins each group of
-  near copies at small cost.
-* What is left to find are links between groups. A node where few members lie outside its
-  largest group is searched exhaustively; a larger one is split further by more smallest tokens.
+* A tree splits the members by one smallest token. Members of one node whose signatures look alike
+  are joined to clusters: first with the node's first member, then, where a node still holds
+  several clusters, by an exhaustive comparison. A node with many members outside its largest
+  cluster is first split further by more smallest tokens.
 * Independent trees repeat this. A pair at similarity 0.8 misses one tree's first split with
   probability 0.2, so eight trees miss it about twice in a million.
+* Inside the clusters the whole texts decide. Only the links that connect a group are kept, so
+  neither step gives out all pairs of a large group.
 
-Nodes hold only ids and signatures; texts travel once for each pair to be confirmed.
+Nodes hold only ids and signatures; the text of a clustered member travels once, or once more for
+each block of a cluster too large for one task.
 """
 
 from __future__ import annotations
@@ -39,13 +41,17 @@ TREES = 8
 COORDINATES = 64
 BRANCHES = 3
 # Members outside a node's largest group up to which it is searched exhaustively.
-SMALL_NODE = 256
+SMALL_NODE = 2048
 # After this many splits a node's members are too alike to be told apart by splitting further.
 MAX_SPLITS = 8
 # How far below the limit a signature's similarity may lie: over four standard deviations.
 MARGIN = 0.2
 _WORDS = 1 << 18
+# Members compared in one task by signatures, and by texts.
 _BLOCK = 1 << 12
+_TEXT_BLOCK = 1 << 10
+# Members of a large cluster that every one of its blocks holds.
+_PIVOTS = 32
 _FACTORS = mixed(np.arange(COORDINATES), 99)[:, None] | np.uint64(1)
 _COMBINE = np.uint64(0xD6E8FEB86659FD93)
 
@@ -85,11 +91,13 @@ def _tokens(signatures: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(signatures), dtype="<u4").reshape(-1, COORDINATES)
 
 
-def similar(a: np.ndarray, b: np.ndarray, similarity: float) -> bool:
-    """Whether two sets, given as sorted distinct hashes, share ``similarity`` of their union."""
-    both = len(a) + len(b)
-    union = len(np.union1d(a, b))
-    return (both - union) * 100 >= round(similarity * 100) * union
+def shared_enough(one: np.ndarray, others: list[np.ndarray], similarity: float) -> np.ndarray:
+    """Which of ``others``, all sorted distinct hashes, share ``similarity`` of their union with ``one``."""
+    sizes = np.array([len(o) for o in others])
+    tokens = np.concatenate(others)
+    place = np.minimum(np.searchsorted(one, tokens), len(one) - 1)
+    shared = np.add.reduceat(one[place] == tokens, np.cumsum(sizes) - sizes, dtype=np.int64)
+    return 100 * shared >= round(100 * similarity) * (len(one) + sizes - shared)
 
 
 def described(docs: DataFrame, words: int) -> DataFrame:
@@ -154,97 +162,111 @@ def with_outsiders(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _alike(batches: Iterator[pd.DataFrame], limit: float) -> Iterator[pd.DataFrame]:
-    """Pairs of a probe and a target of different groups whose signatures look alike.
+def _connect(cell: pd.DataFrame, similarity: float, words: int) -> list[tuple[int, int]]:
+    """Links from probes to targets of other groups, only as many as join the groups that links join.
 
-    Rows come sorted by cell; a cell may span batches.
+    Signatures decide, and the whole texts too where the cell has them.
     """
+    tokens, member = _tokens(cell["signature"]), cell["member"].to_numpy()
+    group, target = cell["group"].to_numpy(copy=True), cell["target"].to_numpy()
+    sets = [shingles(t, words) for t in cell["text"]] if "text" in cell else None
+    links = []
+    for at in np.flatnonzero(cell["probe"].to_numpy()):
+        near = np.flatnonzero(target & (group != group[at]))
+        near = near[(tokens[near] == tokens[at]).sum(axis=1) >= (similarity - MARGIN) * COORDINATES]
+        if sets and len(near):
+            near = near[shared_enough(sets[at], [sets[i] for i in near], similarity)]
+        if len(near):
+            joined, first = np.unique(group[near], return_index=True)
+            links += [(member[at], member[i]) for i in near[first]]
+            group[np.isin(group, joined)] = group[at]
+    return links
+
+
+def connected(cells: DataFrame, similarity: float, words: int) -> DataFrame:
+    """``(a, b)``: the links found in each cell, named by the columns ``node``, ``row`` and ``column``."""
+    name = ["node", "row", "column"]
+
+    def connect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None  # the last cell may go on in the next batch
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            held = pdf if held is None else pd.concat([held, pdf], ignore_index=True)
+            places = held[name].to_numpy()
+            cuts = [0, *(np.flatnonzero((places[1:] != places[:-1]).any(axis=1)) + 1)]
+            yield links(held, cuts)
+            held = held.iloc[cuts[-1] :]
+        if held is not None:
+            yield links(held, [0, len(held)])
+
+    def links(rows: pd.DataFrame, cuts: list[int]) -> pd.DataFrame:
+        found = [x for start, end in zip(cuts, cuts[1:]) if end - start > 1
+                 for x in _connect(rows.iloc[start:end], similarity, words)]
+        return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
+
+    return cells.repartition(*name).sortWithinPartitions(*name).mapInPandas(connect, "a long, b long").distinct()
+
 
-    def pairs(cells: pd.DataFrame) -> pd.DataFrame:
-        tokens = _tokens(cells["signature"])
-        member, group, probe = (cells[c].to_numpy() for c in ("member", "group", "probe"))
-        cell = cells[["node", "row", "column"]].to_numpy()
-        cuts = np.flatnonzero(np.r_[True, (cell[1:] != cell[:-1]).any(axis=1), True])
-        found = []
-        for start, end in zip(cuts[:-1], cuts[1:]):
-            target = start + np.flatnonzero(~probe[start:end])
-            for at in start + np.flatnonzero(probe[start:end]):
-                close = target[group[target] != group[at]]
-                close = close[(tokens[close] == tokens[at]).sum(axis=1) >= limit * COORDINATES]
-                found.append(np.stack([np.full(len(close), member[at]), member[close]], axis=1))
-        both = np.sort(np.concatenate(found), axis=1) if found else np.zeros((0, 2), dtype=np.int64)
-        both = np.unique(both, axis=0)
-        return pd.DataFrame({"a": both[:, 1], "b": both[:, 0]})
-
-    held = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        held = pdf if held is None else pd.concat([held, pdf], ignore_index=True)
-        last = held[["node", "row", "column"]].iloc[-1]
-        whole = (held[["node", "row", "column"]] != last).any(axis=1)
-        if whole.any():
-            yield pairs(held[whole])
-            held = held[~whole]
-    if held is not None:
-        yield pairs(held)
-
-
-def search_nodes(nodes: DataFrame, members: DataFrame, limit: float) -> DataFrame:
-    """Pairs ``(a, b)`` of different groups in a node whose signatures look alike.
-
-    ``nodes`` holds ``(node, member, group, main, outside, size)``: whether the member is of the
-    node's largest group, and how many members lie outside it and in all. Members outside are
-    compared with all. Both sides are dealt over a grid of cells, so no task gets a whole large node.
+def outsider_cells(nodes: DataFrame, block: int) -> DataFrame:
+    """Cells that compare each node's members outside its largest group with all its members.
+
+    ``nodes`` is a result of :func:`with_outsiders`. Both sides are dealt over a grid of cells, so no
+    task gets a whole large node.
     """
 
     def dealt(count: str, seed: int) -> tuple[Column, Column]:
-        parts = F.ceil(F.col(count) / F.lit(_BLOCK)).cast("int")
+        parts = F.ceil(F.col(count) / F.lit(block)).cast("int")
         return F.pmod(F.xxhash64("member", F.lit(seed)), parts).cast("int"), F.explode(F.sequence(F.lit(0), parts - 1))
 
     row, all_rows = dealt("outside", 1)
     column, all_columns = dealt("size", 2)
     same = ["node", "member", "group"]
-    probes = nodes.where(~F.col("main")).select(*same, row.alias("row"), all_columns.alias("column"), F.lit(True).alias("probe"))
-    targets = nodes.select(*same, all_rows.alias("row"), column.alias("column"), F.lit(False).alias("probe"))
-    cells = probes.unionAll(targets).join(members.select("member", "signature"), "member")
-    sorted_cells = cells.repartition("node", "row", "column").sortWithinPartitions("node", "row", "column")
-    return sorted_cells.mapInPandas(lambda b: _alike(b, limit), "a long, b long").distinct()
-
+    probe, target = F.lit(True).alias("probe"), F.lit(True).alias("target")
+    probes = nodes.where(~F.col("main")).select(*same, row.alias("row"), all_columns.alias("column"), probe, (~target).alias("target"))
+    return probes.unionAll(nodes.select(*same, all_rows.alias("row"), column.alias("column"), (~probe).alias("probe"), target))
 
-def _confirmed(pairs: DataFrame, members: DataFrame, source: DataFrame, words: int, similarity: float) -> DataFrame:
-    """The links ``(a, b)`` among ``pairs``: sizes and signatures rule pairs out, whole texts decide.
 
-    Only the texts of members that still occur in a pair are passed on.
-    """
-    limit = similarity - MARGIN
+def like_first(nodes: DataFrame, members: DataFrame, limit: float) -> DataFrame:
+    """Links of each node's smallest member to those whose signatures look like its own."""
 
     @F.pandas_udf("boolean")
     def alike(one: pd.Series, other: pd.Series) -> pd.Series:
         return pd.Series((_tokens(one) == _tokens(other)).sum(axis=1) >= limit * COORDINATES)
 
-    @F.pandas_udf("boolean")
-    def check(one: pd.Series, other: pd.Series) -> pd.Series:
-        last, tokens, out = None, np.zeros(0), []
-        for a, b in zip(one, other):
-            if b != last:  # one text is often compared with many
-                last, tokens = b, shingles(b, words)
-            out.append(similar(shingles(a, words), tokens, similarity))
-        return pd.Series(out, dtype=bool)
-
-    def side(table: DataFrame, name: str) -> DataFrame:
-        return table.select(*[F.col(c).alias(name if c == "member" else f"{c}_{name}") for c in table.columns])
-
-    signed = members.select("member", "n_shingles", "signature")
-    sized = pairs.join(side(signed, "a"), "a").join(side(signed, "b"), "b")
-    sized = sized.where(F.least("n_shingles_a", "n_shingles_b") >= (similarity - 1e-9) * F.greatest("n_shingles_a", "n_shingles_b"))
-    likely = saved(sized.where(alike("signature_a", "signature_b")).select("a", "b"), "likely_pairs")
-    needed = likely.select(F.explode(F.array("a", "b")).alias("member")).distinct()
-    places = beside(saved(members.join(needed, "member").select("member", "place"), "text_places"))
+    one, other = (members.select(F.col("member").alias(c), F.col("signature").alias(f"signature_{c}")) for c in "ab")
+    pairs = first_members(nodes).join(one, "a").join(other, "b")
+    return pairs.where(alike("signature_a", "signature_b")).select("a", "b")
+
+
+def linked_texts(clusters: DataFrame, source: DataFrame, similarity: float, words: int) -> DataFrame:
+    """The links ``(a, b)`` that connect members as similar as asked, by their whole texts.
+
+    ``clusters`` holds ``(node, member, signature, place)``. A cluster is compared in blocks that share some
+    members; of a cluster with several blocks, the members outside its largest group are then compared with all.
+    """
     place = F.struct("key", F.xxhash64("text").alias("text_id"))
-    texts = source.withColumn("place", place).join(places, "place").dropDuplicates(["member"])
-    texts = saved(texts.select("member", "text"), "compared_texts")
-    return likely.join(side(texts, "a"), "a").join(side(texts, "b"), "b").where(check("text_a", "text_b")).select("a", "b")
+    places = beside(saved(clusters.select("member", "place"), "text_places"))
+    texts = source.withColumn("place", place).join(places, "place").dropDuplicates(["member"]).select("member", "text")
+    rows = saved(clusters.drop("place").join(texts, "member"), "clustered_texts")
+
+    sizes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("size"))
+    blocks = F.ceil(F.col("size") / _TEXT_BLOCK).cast("int")
+    spread = F.pmod(F.xxhash64("member"), F.col("size"))
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    own = F.array(F.pmod(F.xxhash64("member", F.lit(1)), "blocks").cast("int"))
+    dealt = rows.join(sizes.withColumn("blocks", blocks), "node").withColumn(
+        "row", F.explode(F.when(spread < _PIVOTS, every).otherwise(own))
+    )
+    cells = dealt.select(*rows.columns, F.col("member").alias("group"), "row", F.lit(0).alias("column"),
+                         F.lit(True).alias("probe"), F.lit(True).alias("target"))
+    links = saved(connected(cells, similarity, words), "text_links")
+    large = sizes.where(F.col("size") > _TEXT_BLOCK).select("node")
+    if large.isEmpty():
+        return links
+    nodes = rows.select("node", "member").join(large, "node").join(_grouped(rows, links), "member")
+    cells = outsider_cells(with_outsiders(nodes), _TEXT_BLOCK).join(rows.drop("node"), "member")
+    return links.unionAll(connected(cells, similarity, words))
 
 
 def _grouped(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -277,18 +299,21 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     )
 
     nodes = saved(split_roots(members, trees), "nodes")
-    links = saved(_confirmed(first_members(nodes), members, source, words, similarity), "set_links")
+    alike = saved(like_first(nodes, members, similarity - MARGIN), "alike")
     for split in range(MAX_SPLITS + 1):
-        known = _grouped(members, links)
-        open_nodes = saved(with_outsiders(nodes.join(known, "member")), "open_nodes")
+        clusters = _grouped(members, alike)
+        open_nodes = saved(with_outsiders(nodes.join(clusters, "member")), "open_nodes")
         small = open_nodes if split == MAX_SPLITS else open_nodes.where(F.col("outside") <= SMALL_NODE)
-        found = search_nodes(small, members, similarity - MARGIN)
-        links = saved(links.unionAll(_confirmed(found, members, source, words, similarity)), "set_links")
+        cells = outsider_cells(small, _BLOCK).join(members.select("member", "signature"), "member")
+        alike = saved(alike.unionAll(connected(cells, similarity, words)), "alike")
         large = open_nodes.where(F.col("outside") > SMALL_NODE)
         if split == MAX_SPLITS or large.isEmpty():
             break
         nodes = saved(split_nodes(large.select("node", "member"), members, BRANCHES), "split_nodes")
 
+    clusters = components(alike).withColumnsRenamed({"node": "member", "root": "node"})
+    clustered = saved(clusters.join(members.select("member", "signature", "place"), "member"), "clusters")
+    links = saved(linked_texts(clustered, source, similarity, words), "set_links")
     known = _grouped(members, links).join(members.select("member", "first"), "member")
     ids = known.groupBy("group").agg(F.min("first").alias("component_id"))
     labels = saved(known.join(ids, "group").select("member", "component_id"), "set_components")
