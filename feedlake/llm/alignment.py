@@ -19,7 +19,6 @@ The number of distinct pairs is limited by the vocabularies, not by the corpus.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, reduce
@@ -34,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
-from feedlake.llm.bpe import Encoder, read_vocabulary
+from feedlake.llm.bpe import _BEYOND_LATIN, Encoder, read_vocabulary
 from feedlake.llm.perfect_hash import PerfectHash
 from feedlake.llm.tables import saved
 from feedlake.sources.tables import read_table
@@ -44,30 +43,23 @@ PAIRS_AT_A_TIME = 1 << 22
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 # Texts encoded between two outputs, and tokens aligned in one vectorised step.
 _TEXTS_AT_A_TIME = 500
-_TOKENS_AT_A_TIME = 1 << 20
+_PAIRS_HELD = 1 << 20
+_TOKENS_AT_A_TIME = 1 << 17
 # Counts in one stored piece of a vector, and how many tasks' pieces are added up in one step.
 _PIECE = 1 << 16
 _FAN_IN = 16
-# Words whose ids a worker remembers.
-_WORDS = 200_000
-_WORD = re.compile(r" +[^ ]+| +\Z")
 
 
 class TokenizerPair:
     """A byte-level BPE tokenizer (a) and a sentencepiece one (b) for the same texts."""
 
     def __init__(self, vocabulary: str, pieces: bytes):
-        self.encoder = Encoder(vocabulary)
-        self.encoder.special = {}  # their strings inside a text are ordinary text
-        self.encoder.exact.encode_special_tokens = True
+        encoder = Encoder(vocabulary)
+        self.fast, self.exact = encoder.fast, encoder.exact
+        self.exact.encode_special_tokens = True  # their strings inside a text are ordinary text
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=pieces)
-        size_a = self.encoder.exact.get_vocab_size()
-        self.bytes_a = [self.encoder.fast.decode_single_token_bytes(i) for i in range(size_a)]
+        self.bytes_a = [self.fast.decode_single_token_bytes(i) for i in range(self.exact.get_vocab_size())]
         self.bytes_b = [self._piece(i) for i in range(self.processor.vocab_size())]
-        # Without a piece that goes on after a word's end, each word's ids are the same in every text.
-        self.by_word = not any(re.search(b"[^ ] ", piece) for piece in self.bytes_b)
-        self.words: dict[str, list[int]] = {}
-        self.space = [self.processor.piece_to_id("▁")]
 
     def _piece(self, i: int) -> bytes:
         piece = self.processor.id_to_piece(i)
@@ -75,31 +67,19 @@ class TokenizerPair:
             return bytes([int(piece[1:-1], 16)])
         return piece.replace("▁", " ").encode()
 
-    def _encode_b(self, text: str) -> list[int]:
-        """The ids of ``text``, which starts with a space; the processor adds that space itself."""
-        if not self.by_word:
-            return self.processor.encode(text[1:])
-        ids: list[int] = []
-        for word in _WORD.findall(text):
-            known = self.words.get(word)
-            if known is None:
-                if len(self.words) >= _WORDS:
-                    self.words.clear()
-                known = self.words[word] = self.processor.encode(word[1:]) if len(word) > 1 else self.space
-            ids += known
-        return ids
-
-    def encode(self, text: bytes | None) -> tuple[np.ndarray, list[int]]:
+    def encode(self, text: bytes | None) -> tuple[list[int], list[int]]:
         """Both tokenizers' ids of a space and ``text``; none if either loses or changes a byte."""
-        none = np.zeros(0, dtype="<u4"), []
         if not text:
-            return none
-        whole = b" " + text
-        b = self._encode_b(whole.decode("utf-8", "replace"))
+            return [], []
+        spaced, whole = text.decode("utf-8", "replace"), b" " + text
+        b = self.processor.encode(spaced)  # adds the space itself
         if b"".join([self.bytes_b[i] for i in b]) != whole:
-            return none
-        a = self.encoder.encode(whole)
-        return (a, b) if b"".join([self.bytes_a[i] for i in a.tolist()]) == whole else none
+            return [], []
+        if _BEYOND_LATIN.search(spaced):
+            a = self.exact.encode(" " + spaced, add_special_tokens=False).ids
+        else:
+            a = self.fast.encode_ordinary(" " + spaced)
+        return (a, b) if b"".join([self.bytes_a[i] for i in a]) == whole else ([], [])
 
 
 @lru_cache(maxsize=1)
@@ -188,10 +168,10 @@ def _pair_counts(aligned: Iterator[tuple[pa.RecordBatch, Alignment]]) -> Iterato
         keys.append(pair)
         counts.append(n)
         held += len(pair)
-        if held > PAIRS_AT_A_TIME:
+        if held > _PAIRS_HELD:
             distinct, total = _summed(keys, counts)
             keys, counts, held = [distinct], [total], len(distinct)
-            if held > PAIRS_AT_A_TIME // 2:
+            if held > _PAIRS_HELD // 2:
                 yield out()
                 keys, counts, held = [], [], 0
     if keys:
@@ -207,7 +187,7 @@ def encode_both(docs: DataFrame, vocabulary: str, pieces: bytes) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, _TEXTS_AT_A_TIME):
                 rows = batch.slice(start, _TEXTS_AT_A_TIME)
-                ids = [pair.encode(value.as_py()) for value in rows.columns[-1]]
+                ids = [pair.encode(text.as_py()) for text in rows.columns[-1]]
                 lists = []
                 for side in (0, 1):
                     ends = pa.array(np.cumsum([0, *(len(i[side]) for i in ids)]), pa.int32())
