@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 TS = "_metadata_timestamp"
 DELETED = "_metadata_deleted"
 INGEST = "_ingest_date"
+RUN_DATE = "run_date"
 
 _R, _S = "_r_present", "_s_present"
 
@@ -123,38 +124,6 @@ def merge_changes(
     ])
 
 
-BUCKET = "_bucket"
-
-
-def key_bucket(keys: list[str], buckets: int) -> Column:
-    """The bucket of a key: a stable hash of the key columns modulo ``buckets``."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
-def merge_touched_buckets(
-    replica: DataFrame,
-    newest: DataFrame,
-    keys: list[str],
-    buckets: int,
-    touched: list[int],
-    *,
-    ts: str = TS,
-    deleted: str = DELETED,
-) -> DataFrame:
-    """The new contents of the replica buckets ``touched`` by the newest changes.
-
-    ``replica`` carries a ``_bucket`` column (see :func:`key_bucket`), normally its
-    table's partition column, so the filter on ``touched`` prunes every other bucket
-    from the scan. ``newest`` holds one change per key. Returns merged rows with
-    ``_bucket``; a touched bucket with no surviving row has none.
-    """
-    current = replica.where(F.col(BUCKET).isin(*touched))
-    data_columns = [c for c in replica.columns if c != BUCKET]
-    merged = merge_changes(current.select(*data_columns), newest, keys, ts=ts, deleted=deleted, latest=True,
-                           columns=[c for c in data_columns if c in newest.columns])
-    return merged.withColumn(BUCKET, key_bucket(keys, buckets))
-
-
 def merge_outcome_counts(replica: DataFrame, changes: DataFrame, keys: list[str], *, ts: str = TS,
                          deleted: str = DELETED, tiebreak: list[str] | None = None) -> DataFrame:
     """How many keys each merge outcome touched: delete, update, stale, insert,
@@ -197,6 +166,53 @@ def replay_daily_merges(
     NULL keys never match: every run whose newest NULL-key change is not a delete
     inserts another copy of that change.
     """
+    joined, null_keys, need = _merge_runs(replica, changes, keys, first_day, last_day, days, ts, deleted, ingest, tiebreak, tables)
+    state = F.aggregate(F.coalesce("_runs", F.array()), _replica_state(need), lambda now, run: _after_run(now, run["c"], ts, deleted))
+    kept = joined.select(*replica.columns, _R, state.alias("_state")).where("_state.present")
+    return _replica_rows(kept, replica, need).unionByName(_replica_copies(null_keys, replica, need))
+
+
+def replica_history(
+    replica: DataFrame,
+    changes: DataFrame,
+    keys: list[str],
+    first_day: str | dt.date,
+    last_day: str | dt.date,
+    *,
+    days: int = 3,
+    ts: str = TS,
+    deleted: str = DELETED,
+    ingest: str = INGEST,
+    tiebreak: list[str] | None = None,
+) -> DataFrame:
+    """The replica as of every run of :func:`replay_daily_merges`: its columns after ``run_date``.
+
+    The same fold gives out the state after each run of a key that has changes. A state then
+    stands for all days until the next one, so rows that did not change are repeated only
+    at the end, without another merge.
+    """
+    joined, null_keys, need = _merge_runs(replica, changes, keys, first_day, last_day, days, ts, deleted, ingest, tiebreak, None)
+    start, end = _date(first_day), _date(last_day)
+    first = F.struct(start.alias("since"), _replica_state(need).alias("state"))
+
+    def add(states: Column, run: Column) -> Column:
+        now = _after_run(F.element_at(states, -1)["state"], run["c"], ts, deleted)
+        return F.concat(states, F.array(F.struct(run["d"].alias("since"), now.alias("state"))))
+
+    states = joined.select(*replica.columns, _R, F.aggregate(F.coalesce("_runs", F.array()), F.array(first), add).alias("_states"))
+    until = F.coalesce(F.date_sub(F.get("_states", F.col("_at") + 1)["since"], 1), end)
+    spans = states.select("*", F.posexplode("_states").alias("_at", "_span")).select(
+        *replica.columns, _R, F.col("_span.state").alias("_state"), F.col("_span.since").alias("_since"), until.alias("_until")
+    ).where("_state.present AND _since <= _until")
+    daily = spans.withColumn(RUN_DATE, F.explode(F.sequence("_since", "_until")))
+    copies = null_keys.withColumn(RUN_DATE, F.explode(F.sequence("_run", end)))
+    return _replica_rows(daily, replica, need, RUN_DATE).unionByName(_replica_copies(copies, replica, need, RUN_DATE))
+
+
+def _merge_runs(replica, changes, keys, first_day, last_day, days, ts, deleted, ingest, tiebreak, tables
+                ) -> tuple[DataFrame, DataFrame, list[str]]:
+    """What each run merges: replica rows joined with their key's newest change per run (``_runs``, by
+    day), the NULL-key changes that runs insert (``_run``, ``c``), and the columns that changes carry."""
     start, end = _date(first_day), _date(last_day)
     ingest_c = F.col(ingest)
     lo = F.when(ingest_c.isNull(), start).otherwise(F.greatest(ingest_c, start))
@@ -225,47 +241,48 @@ def replay_daily_merges(
         null_key = null_key | F.col(k).isNull()
 
     # NULL keys: one inserted copy per run whose newest change is not a delete.
-    null_copies = per_run.where(null_key & F.coalesce(~F.col(f"c.{deleted}"), F.lit(False))).select(
-        *[F.col(f"c.{c}").alias(c) for c in need]
-    )
+    null_copies = per_run.where(null_key & F.coalesce(~F.col(f"c.{deleted}"), F.lit(False))).select("_run", "c")
 
     per_key = per_run.where(~null_key).groupBy(*keys).agg(
         F.array_sort(F.collect_list(F.struct(F.col("_run").alias("d"), F.col("c").alias("c")))).alias("_runs")
     )
     r = replica.withColumn(_R, F.lit(True))
-    j = r.join(per_key, keys, "full_outer")
-
-    state_row = F.struct(*[F.col(c).alias(c) for c in need])
-    init = F.struct(F.coalesce(F.col(_R), F.lit(False)).alias("present"),
-                    F.when(F.col(_R).isNotNull(), state_row).alias("row"))
-
-    def step(acc: Column, run: Column) -> Column:
-        s = run["c"]
-        newer = F.coalesce(acc["row"][ts] <= s[ts], F.lit(False))
-        is_delete = F.coalesce(s[deleted], F.lit(False))
-        is_insert = F.coalesce(~s[deleted], F.lit(False))
-        return (
-            F.when(acc["present"] & newer & is_delete, F.struct(F.lit(False).alias("present"), acc["row"].alias("row")))
-            .when(acc["present"] & newer, F.struct(F.lit(True).alias("present"), s.alias("row")))
-            .when(acc["present"], acc)
-            .when(is_insert, F.struct(F.lit(True).alias("present"), s.alias("row")))
-            .otherwise(acc)
-        )
-
-    folded = j.select(
-        *[F.col(c) for c in replica.columns],
-        F.when(F.col("_runs").isNull(), init).otherwise(F.aggregate(F.col("_runs"), init, step)).alias("_state"),
-        F.col(_R),
-    ).where(F.col("_state.present"))
-    kept = folded.select(*[
-        (F.col(f"_state.row.{c}") if c in need else
-         F.when(F.col(_R).isNotNull(), F.col(c))).cast(replica.schema[c].dataType).alias(c)
-        for c in replica.columns
+    return r.join(per_key, keys, "full_outer"), null_copies, need
+
+
+def _replica_state(need: list[str]) -> Column:
+    """A replica row before any run, as the fold over a key's runs carries it."""
+    row = F.struct(*[F.col(c).alias(c) for c in need])
+    return F.struct(F.col(_R).isNotNull().alias("present"), F.when(F.col(_R).isNotNull(), row).alias("row"))
+
+
+def _after_run(acc: Column, s: Column, ts: str, deleted: str) -> Column:
+    """The state ``acc`` after merging the change ``s`` (see the module table)."""
+    newer = F.coalesce(acc["row"][ts] <= s[ts], F.lit(False))
+    is_delete = F.coalesce(s[deleted], F.lit(False))
+    is_insert = F.coalesce(~s[deleted], F.lit(False))
+    return (
+        F.when(acc["present"] & newer & is_delete, F.struct(F.lit(False).alias("present"), acc["row"].alias("row")))
+        .when(acc["present"] & newer, F.struct(F.lit(True).alias("present"), s.alias("row")))
+        .when(acc["present"], acc)
+        .when(is_insert, F.struct(F.lit(True).alias("present"), s.alias("row")))
+        .otherwise(acc)
+    )
+
+
+def _replica_rows(states: DataFrame, replica: DataFrame, need: list[str], *more: str) -> DataFrame:
+    """The replica's columns, from ``_state`` where changes carry them."""
+    return states.select(*more, *[
+        (F.col(f"_state.row.{c}") if c in need else F.when(F.col(_R).isNotNull(), F.col(c)))
+        .cast(replica.schema[c].dataType).alias(c) for c in replica.columns
     ])
-    copies = null_copies.select(*[
-        (F.col(c) if c in need else F.lit(None)).cast(replica.schema[c].dataType).alias(c) for c in replica.columns
+
+
+def _replica_copies(changes: DataFrame, replica: DataFrame, need: list[str], *more: str) -> DataFrame:
+    """Inserted changes ``c`` as rows of the replica."""
+    return changes.select(*more, *[
+        (F.col(f"c.{c}") if c in need else F.lit(None)).cast(replica.schema[c].dataType).alias(c) for c in replica.columns
     ])
-    return kept.unionByName(copies)
 
 
 def merge_targets(rows: DataFrame, staging: Column, replica: Column, fields: str = "fields") -> DataFrame:

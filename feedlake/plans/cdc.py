@@ -64,50 +64,6 @@ def publish_merge(spark: SparkSession, replica_table: str, changes: DataFrame, r
     return sinks.replace_table(merged, replica_table, root)
 
 
-def create_bucketed_replica(spark: SparkSession, replica: DataFrame, table: str, root: str,
-                            keys: list[str] = KEYS, buckets: int = 64) -> DataFrame:
-    """Publish ``replica`` as a table partitioned by key bucket, ready for bucket-wise merges."""
-    rows = replica.withColumn(cdc.BUCKET, cdc.key_bucket(keys, buckets))
-    location = sinks.new_version(root, table)
-    rows.repartition(cdc.BUCKET).write.partitionBy(cdc.BUCKET).parquet(location)
-    spark.sql(f"CREATE TABLE {sinks.quote(table)} USING parquet LOCATION '{location}'")
-    spark.sql(f"ALTER TABLE {sinks.quote(table)} RECOVER PARTITIONS")
-    return spark.table(table)
-
-
-def merge_into_bucketed_replica(spark: SparkSession, table: str, changes: DataFrame, root: str, *,
-                                buckets: int = 64, as_of: str = AS_OF, days: int = RETENTION_DAYS,
-                                keys: list[str] = KEYS, tiebreak: list[str] | None = TIEBREAK) -> DataFrame:
-    """Merge retained ``changes`` into a bucketed replica table, rewriting only touched buckets.
-
-    The newest change per key is computed once and its bucket ids (at most ``buckets``
-    values) reach the driver. The touched buckets are merged and written to a new
-    folder; only then is each touched partition repointed to its new files (or dropped
-    when nothing in it survives). Untouched buckets are neither read nor written, so the
-    cost follows the changes, not the replica's size.
-    """
-    newest = cdc.latest_per_key(cdc.retention_filter(changes, as_of, days), keys, tiebreak=tiebreak)
-    newest = newest.withColumn(cdc.BUCKET, cdc.key_bucket(keys, buckets)).persist()
-    touched = sorted(int(r[0]) for r in newest.select(cdc.BUCKET).distinct().collect())
-    if not touched:
-        newest.unpersist()
-        return spark.table(table)
-    merged = cdc.merge_touched_buckets(spark.table(table), newest.drop(cdc.BUCKET), keys, buckets, touched)
-    location = sinks.new_version(root, table)
-    merged.repartition(cdc.BUCKET).write.partitionBy(cdc.BUCKET).parquet(location)
-    newest.unpersist()
-    for bucket in touched:
-        folder = f"{location}/{cdc.BUCKET}={bucket}"
-        if sinks.list_files(spark, folder):
-            spark.sql(f"ALTER TABLE {sinks.quote(table)} ADD IF NOT EXISTS PARTITION ({cdc.BUCKET} = {bucket})")
-            spark.sql(f"ALTER TABLE {sinks.quote(table)} PARTITION ({cdc.BUCKET} = {bucket}) "
-                      f"SET LOCATION '{folder}'")
-        else:
-            spark.sql(f"ALTER TABLE {sinks.quote(table)} DROP IF EXISTS PARTITION ({cdc.BUCKET} = {bucket})")
-    spark.catalog.refreshTable(table)
-    return spark.table(table)
-
-
 def cdc_merge_replica(spark: SparkSession, folder: str) -> DataFrame:
     """Whole CDC job: publish the order replica as a table, merge the retained changes into it."""
     root = run_folder(spark, "replica")
@@ -124,6 +80,14 @@ def cdc_merge_daily(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def replica_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The replica as of every scheduled merge, one row per day and order."""
+    return cdc.replica_history(
+        _replica(spark, folder), _changes(spark, folder), KEYS, FIRST_RUN, LAST_RUN,
+        days=RETENTION_DAYS, tiebreak=TIEBREAK,
+    )
+
+
 ORDERS_BY_SYMBOL_SQL = (
     "SELECT symbol, COUNT(*) AS orders, SUM(qty) AS qty FROM order_replica "
     "WHERE status <> 'cancelled' GROUP BY symbol"

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions import entities as EF
 from feedlake.operators import entities as ops
+from feedlake.operators.entity_tables import summarize_entity_tables, write_entity_tables
 from feedlake.session import run_folder, unique_name
 from feedlake.sources import sinks
 from feedlake.sources.tables import read_query, read_table, spread
@@ -109,6 +110,12 @@ def import_entities(spark: SparkSession, folder: str) -> DataFrame:
     return ops.store_view(store)
 
 
+def entities_to_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The imported entities as one typed table per namespace and kind; what each column holds."""
+    _, root, store = _import_store(spark, folder)
+    return summarize_entity_tables(spark, write_entity_tables(store, root, unique_name("entities") + "_"))
+
+
 def _batch(n: int):
     return F.col("source_file").endswith(f"-{n:02d}.json")
 

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlake.operators import book
 from feedlake.operators import feed as ops
 from feedlake.session import run_folder, unique_name
 from feedlake.sources import sinks
@@ -39,6 +40,7 @@ class FeedLoad:
 
     table: DataFrame
     rejects: DataFrame
+    location: str  # where both were written, one folder per outcome
 
 
 def load_feed(
@@ -83,13 +85,13 @@ def load_feed(
     if mode == "replace":
         sinks.make_folder(spark, sinks.outcome_folder(location, "loaded"))
         out = sinks.point_table(spark, table, sinks.outcome_folder(location, "loaded"), ops.FEED_SCHEMA)
-        return FeedLoad(out.select(*ops.FEED_COLUMNS), rejects)
+        return FeedLoad(out.select(*ops.FEED_COLUMNS), rejects, location)
     if mode == "append_per_class":
         sinks.ensure_table(spark, table, ops.FEED_SCHEMA, root)
         for letter in layouts:
             part = _read_outcome(spark, location, letter, ops.FEED_COLUMNS)
             sinks.append_table(part, table, root)
-        return FeedLoad(spark.table(table).select(*ops.FEED_COLUMNS), rejects)
+        return FeedLoad(spark.table(table).select(*ops.FEED_COLUMNS), rejects, location)
     raise ValueError(f"unknown mode {mode!r}")
 
 
@@ -233,3 +235,18 @@ def feed_load_counts(spark: SparkSession, folder: str) -> DataFrame:
 def auction_imbalances(spark: SparkSession, folder: str) -> DataFrame:
     """Per symbol, session day and auction type: the last published imbalance and the largest."""
     return ops.auction_imbalances(tagged_book(spark, folder))
+
+
+def best_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each symbol's best bid and ask, with their shares, whenever one of them changes."""
+    return book.best_quotes(tagged_book(spark, folder))
+
+
+def order_lifetimes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol: how many orders were added, modified and deleted, and how long the deleted ones lived."""
+    return book.order_lifetimes(tagged_book(spark, folder))
+
+
+def sequence_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file: sequence numbers missing between loaded lines, and those that several lines carry."""
+    return book.sequence_gaps(tagged_book(spark, folder))

@@ -144,6 +144,25 @@ def append_batch(df: DataFrame, table: str, root: str, batch_id: int | str) -> N
     spark.catalog.refreshTable(table)
 
 
+def attach_batch(spark: SparkSession, table: str, schema: T.StructType, root: str, batch_id: int | str, folder: str) -> None:
+    """Make the Parquet files in ``folder`` the rows of batch ``batch_id``, in place of any it had.
+
+    Nothing is copied. ``table`` is one that :func:`append_batch` writes, created if missing.
+    """
+    make_folder(spark, folder)
+    ensure_table(spark, table, T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.StringType())]), root, [BATCH_COLUMN])
+    partition = f"PARTITION ({BATCH_COLUMN} = '{batch_id}')"
+    spark.sql(f"ALTER TABLE {quote(table)} ADD IF NOT EXISTS {partition}")
+    spark.sql(f"ALTER TABLE {quote(table)} {partition} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(table)
+
+
+def table_location(spark: SparkSession, table: str) -> str:
+    """The folder that ``table`` reads at present."""
+    about = spark.sql(f"DESCRIBE TABLE EXTENDED {quote(table)}").where("col_name = 'Location'")
+    return about.first()["data_type"]
+
+
 def read_batches(spark: SparkSession, table: str) -> DataFrame:
     """A table written by :func:`append_batch`, without its batch column."""
     return spark.table(table).drop(BATCH_COLUMN)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from feedlake.operators import cdc
 from feedlake.plans import cdc as jobs
 from feedlake.plans import cdc_sql as ref
+from feedlake.sources.tables import read_table
 from tests.helpers import assert_same_rows, duck_rows, spark_rows
 
 TABLES = ["order_changes", "order_replica"]
@@ -118,28 +119,6 @@ def test_rerun_changes_nothing_but_null_keys(spark):
     assert twice.where(~keyed).count() == once.where(~keyed).count() + 1
 
 
-def test_bucketed_merge_rewrites_only_touched_buckets(spark, medium, scratch):
-    replica = spark.read.parquet(f"{medium}/order_replica.parquet")
-    changes = spark.read.parquet(f"{medium}/order_changes.parquet")
-    jobs.create_bucketed_replica(spark, replica, "bucketed_replica_t", scratch, buckets=16)
-
-    def locations():
-        rows = spark.sql("SHOW PARTITIONS bucketed_replica_t").collect()
-        return {r[0]: spark.sql(f"DESCRIBE TABLE EXTENDED bucketed_replica_t PARTITION ({r[0]})")
-                .where("col_name = 'Location'").first()[1] for r in rows}
-
-    before = locations()
-    merged = jobs.merge_into_bucketed_replica(spark, "bucketed_replica_t", changes, scratch, buckets=16)
-    expected = cdc.merge_changes(replica, cdc.retention_filter(changes, jobs.AS_OF, 3), ["ID"],
-                                 tiebreak=["change_id"])
-    assert_same_rows(spark_rows(merged.drop(cdc.BUCKET)), spark_rows(expected))
-    newest = cdc.latest_per_key(cdc.retention_filter(changes, jobs.AS_OF, 3), ["ID"], tiebreak=["change_id"])
-    touched = {f"_bucket={r[0]}" for r in newest.select(cdc.key_bucket(["ID"], 16)).distinct().collect()}
-    after = locations()
-    assert all(after[p] == before[p] for p in before if p not in touched and p in after)
-    assert any(after.get(p) != before.get(p) for p in touched)
-
-
 def _daily_loop(replica, changes, first, last):
     current = replica
     day = first
@@ -166,3 +145,16 @@ def test_daily_replay_on_fixture_accumulates_null_keys(spark):
     loop = _daily_loop(replica, staged, first, last)
     fast = cdc.replay_daily_merges(replica, staged, ["ID"], first, last, tiebreak=["change_id"])
     assert_same_rows(spark_rows(fast), spark_rows(loop))
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_history_holds_the_replica_of_every_run(spark, request, which):
+    folder = request.getfixturevalue(which)
+    replica, changes = (read_table(spark, folder, name) for name in ("order_replica", "order_changes"))
+    history = jobs.replica_history(spark, folder).cache()
+    first, last = dt.date(2026, 3, 2), dt.date(2026, 4, 5)
+    assert history.select("run_date").distinct().count() == (last - first).days + 1
+    for day in (first, dt.date(2026, 3, 3), dt.date(2026, 3, 14), last):
+        known = changes.where(F.col("_ingest_date").isNull() | (F.col("_ingest_date") <= F.lit(day)))  # no later change
+        merged = cdc.replay_daily_merges(replica, known, ["ID"], first, day, tiebreak=["change_id"])
+        assert_same_rows(spark_rows(history.where(F.col("run_date") == F.lit(day)).drop("run_date")), spark_rows(merged))
