@@ -41,7 +41,7 @@ TREES = 8
 COORDINATES = 64
 BRANCHES = 3
 # Members outside a node's largest group up to which it is searched exhaustively.
-SMALL_NODE = 2048
+SMALL_NODE = 8192
 # After this many splits a node's members are too alike to be told apart by splitting further.
 MAX_SPLITS = 8
 # How far below the limit a signature's similarity may lie: over four standard deviations.

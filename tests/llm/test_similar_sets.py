@@ -55,7 +55,7 @@ def test_corpus(spark, medium):
 def test_large_group_of_edited_copies(spark, monkeypatch, small_node):
     monkeypatch.setattr(similar_sets, "SMALL_NODE", small_node)
     monkeypatch.setattr(similar_sets, "_BLOCK", 50)
-    monkeypatch.setattr(similar_sets, "_TEXT_BLOCK", 5 * small_node)
+    monkeypatch.setattr(similar_sets, "_TEXT_BLOCK", 15 if small_node == 3 else 1024)
     monkeypatch.setattr(similar_sets, "_PIVOTS", 4)
     monkeypatch.setattr(similar_sets, "MAX_SPLITS", 2)
     draw = random.Random(5)
