@@ -32,7 +32,7 @@ PATH_TYPE = T.ArrayType(T.StructType([
 ENTITY_JSON_SCHEMA = (
     "key struct<partitionId: struct<projectId: string, namespaceId: string>, "
     "path: array<struct<kind: string, id: string, name: string>>>, "
-    "properties map<string, string>"
+    "properties map<string, string>, _corrupt_record string"
 )
 
 # Largest string, in UTF-8 bytes, that can name an entity or be indexed.
@@ -55,13 +55,15 @@ VALUE_TAGS = {
 def parse_entity(text: Column, blank_project: bool = True) -> Column:
     """Entity JSON text as ``struct<ok, keyed, project, namespace, path, properties>``.
 
-    ``ok`` is false for text that is not one JSON object of the entity form; every other
-    field is then NULL. A keyless entity has NULL project, namespace and path. Ids are
+    ``ok`` is false for text that is not one JSON object of the entity form, such as one whose
+    ``key`` or ``properties`` is no object; every other field is then NULL. A keyless entity has NULL project, namespace and path. Ids are
     read from their quoted text as 64-bit integers. ``blank_project`` sets the project
     to ``''`` as an import does.
     """
-    doc = F.from_json(text, ENTITY_JSON_SCHEMA)
-    ok = is_json_object(text) & doc.isNotNull()
+    # Naming the column keeps Spark from reading it without the others, which would never find a fault.
+    doc = F.from_json(text, ENTITY_JSON_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
+    tagged = F.forall(F.map_values(doc["properties"]), lambda value: value.isNull() | value.startswith("{"))
+    ok = is_json_object(text) & doc["_corrupt_record"].isNull() & F.coalesce(tagged, F.lit(True))
     key = doc["key"]
     keyed = ok & key.isNotNull()
     path = F.transform(key["path"], lambda e: F.struct(

@@ -20,6 +20,15 @@ def decode_payload(payload: Column) -> Column:
     return utf8_text(payload)
 
 
+# What stands before the next number of a JSON text (its strings whole), and the number.
+_NEXT_NUMBER = (
+    r'(?s)(\G(?:[^"0-9-]|"(?:[^"\\]|\\.)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=[ \t\r\n]*+[,\]}])"
+)
+# Marks a number that is carried as a string, in a JSON text and in the value read from it.
+_MARK, _MARKED = r"\\u0001number:", r'^\x01number:|"\\u0001number:([^"]*+)"'
+
+
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is exactly one JSON object (blanks around it allowed)."""
     return F.coalesce(text.rlike(_OBJECT_SHAPE) & json_fields(text).isNotNull(), F.lit(False))
@@ -49,10 +58,13 @@ def json_fields(text: Column) -> Column:
     text, nested objects and arrays become their JSON text. NULL for anything but one
     object in standard JSON.
     """
+    # The parser would write numbers anew (1.10 as 1.1), so they pass through it as marked strings.
+    marked = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_MARK}$2"')
     # Read as a list of one: the parser would not look at what follows a single object.
-    listed = F.concat(F.lit("["), text, F.lit("]"))
+    listed = F.concat(F.lit("["), marked, F.lit("]"))
     objects = F.from_json(listed, "array<map<string,string>>", STANDARD_JSON)
-    return F.when(F.size(objects) == 1, F.get(objects, F.lit(0)))
+    fields = F.transform_values(F.get(objects, F.lit(0)), lambda _, value: F.regexp_replace(value, _MARKED, "$1"))
+    return F.when(F.size(objects) == 1, fields)
 
 
 def _path(name: str) -> str:

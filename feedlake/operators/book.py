@@ -227,3 +227,42 @@ def order_lifetimes(tagged: DataFrame) -> DataFrame:
     percentiles = exact_percentiles(lives, "stock_symbol", "lifetime", {"median_ms": 50, "p95_ms": 95})
     same = F.col("stock_symbol").eqNullSafe(F.col("_symbol"))
     return counts.join(percentiles.withColumnRenamed("stock_symbol", "_symbol"), same, "left").drop("_symbol")
+
+
+def quoted_spreads(tagged: DataFrame) -> DataFrame:
+    """Per symbol and day, how long both sides were quoted or crossed, and the mean spread over that time.
+
+    A day is measured from the symbol's first to its last message. It starts with the quote left by an
+    earlier day. A crossed quote's spread is negative.
+    """
+    day = F.to_date(EVENT_TIME).alias("quote_date")
+    name = ["stock_symbol", "quote_date"]
+    quote = F.struct("best_bid", "best_ask").alias("quote")
+    none = F.lit(None).cast("timestamp_ntz")
+    quotes = best_quotes(tagged).select("stock_symbol", day, EVENT_TIME, quote, none.alias("opens"), none.alias("closes"))
+    measured = order_messages(tagged).groupBy("stock_symbol", day).agg(
+        F.min(EVENT_TIME).alias("opens"), F.max(EVENT_TIME).alias("closes")
+    ).select(*name, none.alias(EVENT_TIME), F.lit(None).cast(quotes.schema["quote"].dataType).alias("quote"), "opens", "closes")
+    days = quotes.unionAll(measured).groupBy(*name).agg(
+        F.max_by("quote", EVENT_TIME).alias("last"), F.max("opens").alias("opens"), F.max("closes").alias("closes")
+    )
+    earlier = W.partitionBy("stock_symbol").orderBy("quote_date").rowsBetween(W.unboundedPreceding, -1)
+    opening = days.select(*name, none.alias(EVENT_TIME), F.last("last", ignorenulls=True).over(earlier).alias("quote"), "opens", "closes")
+
+    # The opening quote has no time and so comes first; the day's bounds stand in its row.
+    of_day = W.partitionBy(*name)
+    following = F.lead(EVENT_TIME).over(of_day.orderBy(F.col(EVENT_TIME).asc_nulls_first()))
+    spans = opening.unionAll(quotes).select(
+        *name, EVENT_TIME, "quote.*", following.alias("until"), F.max("opens").over(of_day).alias("opens"),
+        F.max("closes").over(of_day).alias("closes"),
+    ).where("opens IS NOT NULL")
+    start = F.greatest(F.coalesce(EVENT_TIME, "opens"), "opens")
+    end = F.least(F.coalesce("until", "closes"), "closes")
+    length = F.greatest(F.timestamp_diff("MILLISECOND", start, end), F.lit(0))
+    spread = F.col("best_ask") - F.col("best_bid")
+    timed = spans.select(*name, EVENT_TIME, spread.alias("spread"), F.when(spread.isNotNull(), length).otherwise(0).alias("ms"))
+    return timed.groupBy(*name).agg(
+        F.count(EVENT_TIME).alias("updates"), F.sum("ms").alias("two_sided_ms"),
+        F.sum(F.when(F.col("spread") <= 0, F.col("ms")).otherwise(0)).alias("crossed_ms"),
+        F.try_divide(F.sum(F.col("spread") * F.col("ms")), F.sum("ms")).alias("avg_spread"),
+    )

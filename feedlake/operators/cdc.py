@@ -298,3 +298,32 @@ def merge_targets(rows: DataFrame, staging: Column, replica: Column, fields: str
     return names.groupBy("staging_table", "replica_table").agg(
         F.array_sort(F.collect_list("name")).alias("columns")
     )
+
+
+def replica_drift(merged: DataFrame, replica: DataFrame, changes: DataFrame, key: str, ts: str = TS, deleted: str = DELETED,
+                  tiebreak: list[str] | None = None) -> DataFrame:
+    """Keys whose row in ``merged``, a replica after its merges, is not what all ``changes`` together imply.
+
+    ``replica`` is the table that the merges started from. A key's newest change decides, or its row in
+    ``replica`` if that is newer or the key has no change. Findings: ``missing``, ``left_over`` (deleted but
+    still there) and ``outdated`` (another row than the deciding one).
+    """
+    columns = merged.columns
+
+    def one_each(rows: DataFrame, name: str, tiebreak: list[str] | None = None) -> DataFrame:
+        newest = latest_per_key(rows.where(F.col(key).isNotNull()), [key], ts, deleted, tiebreak)
+        return newest.select(key, F.struct(*[F.col(c).cast(merged.schema[c].dataType).alias(c) for c in columns]).alias(name))
+
+    known = one_each(changes, "change", tiebreak).join(one_each(replica, "old", columns), key, "full_outer")
+    older = F.col(f"old.{ts}").isNotNull() & F.coalesce(F.col(f"change.{ts}") < F.col(f"old.{ts}"), F.lit(True))
+    by_old = F.col("change").isNull() | (F.col("old").isNotNull() & older)
+    decided = known.select(key, F.when(by_old, F.col("old")).otherwise(F.col("change")).alias("log"),
+                           (by_old | ~F.coalesce(F.col(f"change.{deleted}"), F.lit(False))).alias("expected"))
+    both = decided.join(one_each(merged, "row", columns), key, "full_outer")
+    present = F.col("row").isNotNull()
+    finding = (
+        F.when(F.col("expected") & ~present, "missing").when(~F.col("expected") & present, "left_over")
+        .when(F.col("expected") & ~F.col("log").eqNullSafe(F.col("row")), "outdated")
+    )
+    return both.select(key, finding.alias("finding"), F.col(f"log.{ts}").alias("log_timestamp"),
+                       F.col(f"row.{ts}").alias("replica_timestamp")).where("finding IS NOT NULL")

@@ -71,6 +71,23 @@ def upsert(store: DataFrame, batch: DataFrame, key: str = "key") -> DataFrame:
     return store.join(batch.select(key), key, "left_anti").unionByName(batch.select(*store.columns))
 
 
+def batch_outcomes(store: DataFrame, parsed: DataFrame, carry: list[str]) -> DataFrame:
+    """One import batch beside the store, in one join: ``(key, *ENTITY_COLUMNS, *carry, outcome)``.
+
+    Rows of the new store are ``kept``, ``inserted`` or ``replaced``. The batch's other lines are
+    ``unparseable``, ``keyless`` or, all copies of a key that it holds more than once, ``duplicated``.
+    """
+    key = F.when(F.col("ok") & F.col("keyed"), EF.key_text(F.col("namespace"), F.col("path")))
+    marked = mark_duplicate_keys(parsed.withColumn("key", key))
+    rejected = F.when(~F.col("ok"), "unparseable").when(~F.col("keyed"), "keyless").when(F.col("duplicate"), "duplicated")
+    lines = marked.withColumn("rejected", rejected).select(
+        F.when(F.col("rejected").isNull(), F.col("key")).alias("key"), F.struct(*ENTITY_COLUMNS).alias("new"), "rejected", *carry)
+    joined = store.select("key", F.struct(*ENTITY_COLUMNS).alias("old")).join(lines, "key", "full_outer")
+    change = F.when(F.col("new").isNull(), "kept").when(F.col("old").isNull(), "inserted").otherwise("replaced")
+    return joined.withColumn("entity", F.coalesce("new", "old")).select(
+        "key", "entity.*", *carry, F.coalesce("rejected", change).alias("outcome"))
+
+
 def delete_keys(store: DataFrame, keys: DataFrame, key: str = "key") -> DataFrame:
     """The store without the entities whose keys appear in ``keys``."""
     return store.join(keys.select(key).distinct(), key, "left_anti")

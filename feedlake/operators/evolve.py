@@ -21,6 +21,9 @@ from feedlake.sources import sinks
 # Type hints for change-data-capture metadata fields.
 CDC_HINTS = {"_metadata_deleted": "boolean", "_metadata_timestamp": "timestamp"}
 
+# Starts the comment of a column that could not have its field's name.
+_HOLDS = "field "
+
 
 def new_columns(rows: DataFrame, existing: list[str], hints: dict[str, str] | None = None,
                 fields: str = "fields") -> DataFrame:
@@ -39,18 +42,40 @@ def new_columns(rows: DataFrame, existing: list[str], hints: dict[str, str] | No
     return names.select("column_name", ctype.alias("column_type"), pos.cast("int").alias("position"))
 
 
-def added_fields(rows: DataFrame, existing: list[str], hints: dict[str, str] | None = None,
+def field_name(column: T.StructField) -> str:
+    """The field that a table's column holds: its comment names it where the column could not."""
+    comment = column.metadata.get("comment", "")
+    return comment.removeprefix(_HOLDS) if comment.startswith(_HOLDS) else column.name
+
+
+def added_fields(rows: DataFrame, existing: T.StructType, hints: dict[str, str] | None = None,
                  fields: str = "fields") -> list[T.StructField]:
-    """:func:`new_columns` as struct fields, for altering a table (names only reach the driver)."""
-    found = new_columns(rows, existing, hints, fields).orderBy("position").collect()
-    return [T.StructField(r["column_name"], spark_type(r["column_type"])) for r in found]
+    """:func:`new_columns` as columns to add to a table of schema ``existing`` (names only reach the driver).
+
+    Catalogs ignore case, so a field whose name differs only in case from another's gets a column of
+    another name, and a comment that tells the field's own (see :func:`field_name`).
+    """
+    taken = {c.name.lower() for c in existing.fields}
+    added = []
+    for row in new_columns(rows, [field_name(c) for c in existing.fields], hints, fields).orderBy("position").collect():
+        name = column = row["column_name"]
+        while column.lower() in taken:
+            column += "_"
+        taken.add(column.lower())
+        about = {} if column == name else {"comment": _HOLDS + name}
+        added.append(T.StructField(column, spark_type(row["column_type"]), metadata=about))
+    return added
 
 
 def evolve_table(spark: SparkSession, table: str, added: list[T.StructField]) -> None:
     """Append ``added`` columns to ``table`` in the given order."""
     if not added:
         return
-    cols = ", ".join(f"{sinks.quote(f.name)} {f.dataType.simpleString()}" for f in added)
+    def definition(column: T.StructField) -> str:
+        comment = column.metadata.get("comment", "").replace("\\", "\\\\").replace("'", "\\'")
+        return f"{sinks.quote_part(column.name)} {column.dataType.simpleString()}" + (f" COMMENT '{comment}'" if comment else "")
+
+    cols = ", ".join(map(definition, added))
     spark.sql(f"ALTER TABLE {sinks.quote(table)} ADD COLUMNS ({cols})")
     spark.catalog.refreshTable(table)
 
@@ -63,7 +88,7 @@ def convert_fields(rows: DataFrame, schema: T.StructType, fields: str = "fields"
     ``required`` column that is NULL or absent; it is NULL for a row that fits.
     """
     keep = keep or []
-    texts = {f.name: F.try_element_at(F.col(fields), F.lit(f.name)) for f in schema.fields}
+    texts = {f.name: F.try_element_at(F.col(fields), F.lit(field_name(f))) for f in schema.fields}
     values = {f.name: from_text(texts[f.name], f.dataType) for f in schema.fields}
     problems: list[Column] = []
     for f in schema.fields:

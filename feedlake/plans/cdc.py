@@ -80,6 +80,12 @@ def cdc_merge_daily(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def replica_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose row after all daily merges is missing, left over or outdated by the full change log."""
+    return cdc.replica_drift(cdc_merge_daily(spark, folder), _replica(spark, folder), _changes(spark, folder), "ID",
+                             tiebreak=TIEBREAK)
+
+
 def replica_history(spark: SparkSession, folder: str) -> DataFrame:
     """The replica as of every scheduled merge, one row per day and order."""
     return cdc.replica_history(

@@ -9,11 +9,15 @@ version of it, so a failed job leaves the previous store readable.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os.path
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedlake.functions import entities as EF
 from feedlake.operators import entities as ops
+from feedlake.operators import entity_profile
 from feedlake.operators.entity_tables import summarize_entity_tables, write_entity_tables
 from feedlake.session import run_folder, unique_name
 from feedlake.sources import sinks
@@ -71,6 +75,11 @@ def entity_schema_census(spark: SparkSession, folder: str) -> DataFrame:
     return ops.shape_census(parsed_exports(spark, folder).where(F.col("ok")))
 
 
+def property_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """For each kind and property path, at any depth, which value types occur and how often."""
+    return entity_profile.property_profile(parsed_exports(spark, folder).where(F.col("ok")))
+
+
 # ---------------------------------------------------------------------------
 # The entity store
 
@@ -129,6 +138,54 @@ def upsert_entities(spark: SparkSession, folder: str) -> DataFrame:
     return ops.store_view(updated)
 
 
+ENTITY_OUTCOMES, ERROR_OUTCOMES = ["inserted", "replaced", "kept"], ["unparseable", "keyless", "duplicated"]
+RUN_COUNTS = "batch string, lines bigint, unparseable bigint, keyless bigint, duplicated bigint, inserted bigint, " \
+             "replaced bigint, stored bigint"
+
+
+def published_runs(spark: SparkSession, table: str) -> DataFrame:
+    """What each run so far did to the entity store ``table``; the counts lie beside its entities."""
+    return spark.read.schema(RUN_COUNTS).parquet(f"{os.path.dirname(sinks.table_location(spark, table))}/runs")
+
+
+def import_run(spark: SparkSession, parsed: DataFrame, batch: str, table: str, root: str) -> None:
+    """Import one batch of parsed lines into the entity store ``table``, created if missing.
+
+    The new store, the rejected lines and the counts come from one pass over the data: Spark counts
+    the rows as they are written. Entities and counts appear together when the table is pointed at
+    them; a run that fails before leaves neither, and can be repeated.
+    """
+    exists = spark.catalog.tableExists(table)
+    parsed = parsed.withColumn("project", F.when(F.col("keyed"), F.lit(STORE_PROJECT)))
+    store = spark.table(table) if exists else parsed.select(F.lit("").alias("key"), *ops.ENTITY_COLUMNS).limit(0)
+    outcomes = ops.batch_outcomes(store, parsed, [*LINE_COLUMNS, "entity_json"])
+    seen = Observation()
+    counted = outcomes.observe(seen, *[F.count_if(F.col("outcome") == o).alias(o) for o in ENTITY_OUTCOMES + ERROR_OUTCOMES])
+    part = F.when(F.col("outcome").isin(ENTITY_OUTCOMES), "entities").otherwise("errors")
+    version = sinks.write_split(counted.withColumn("error", F.col("outcome")).withColumn("outcome", part), root, table)
+
+    n = seen.get
+    row = (batch, n["inserted"] + n["replaced"] + sum(n[o] for o in ERROR_OUTCOMES), *(n[o] for o in ERROR_OUTCOMES),
+           n["inserted"], n["replaced"], sum(n[o] for o in ENTITY_OUTCOMES))
+    runs = spark.createDataFrame([row], RUN_COUNTS)
+    (published_runs(spark, table).unionAll(runs) if exists else runs).write.parquet(f"{version}/runs")
+    errors = T.StructType([outcomes.schema[c] for c in (*LINE_COLUMNS, "entity_json")] + [T.StructField("error", T.StringType())])
+    sinks.attach_batch(spark, f"{table}_errors", errors, root, batch.replace("'", ""), sinks.outcome_folder(version, "errors"))
+    sinks.point_table(spark, table, sinks.outcome_folder(version, "entities"), outcomes.select("key", *ops.ENTITY_COLUMNS).schema)
+
+
+def import_entity_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """The exported files imported batch by batch into one store; what each run stored, replaced and rejected.
+
+    A file's batch is what follows the last ``-`` of its name.
+    """
+    lines = exports(spark, folder).withColumn("batch", F.substring_index("source_file", "-", -1))
+    root, table = run_folder(spark, "entity_batches"), unique_name("entity_store")
+    for (batch,) in sorted(lines.select("batch").where("batch IS NOT NULL").distinct().collect()):
+        import_run(spark, ops.parse_entities(lines.where(F.col("batch") == batch)), batch, table, root)
+    return published_runs(spark, table) if spark.catalog.tableExists(table) else spark.createDataFrame([], RUN_COUNTS)
+
+
 def delete_entities(spark: SparkSession, folder: str) -> DataFrame:
     """The store after deleting every entity whose key appears in one export file set."""
     table, root, store = _import_store(spark, folder)

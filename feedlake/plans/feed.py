@@ -250,3 +250,8 @@ def order_lifetimes(spark: SparkSession, folder: str) -> DataFrame:
 def sequence_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Per file: sequence numbers missing between loaded lines, and those that several lines carry."""
     return book.sequence_gaps(tagged_book(spark, folder))
+
+
+def quoted_spreads(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol and day, the time-weighted spread and how long both sides were quoted or crossed."""
+    return book.quoted_spreads(tagged_book(spark, folder))

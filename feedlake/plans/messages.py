@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlake.functions import errors as E
+from feedlake.functions.convert import from_text
 from feedlake.functions.json import format_template as fill_template
 from feedlake.functions.time import from_utc_text, utc_hour
 from feedlake.operators import cdc
 from feedlake.operators import evolve as ev
 from feedlake.operators import messages as M
+from feedlake.operators.as_of import state_at
 from feedlake.session import run_folder, unique_name
 from feedlake.sources import destinations, sinks
 from feedlake.sources.tables import read_table, spread
@@ -158,7 +160,9 @@ def combine_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_windowed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted message texts written per one-minute publish window; files and lines per window."""
-    ok = parsed_messages(spark, folder).where("ok").select("original", "publish_time", "message_id")
+    # Inside a JSON text a line break can only be blank space, so a space keeps the text on one line.
+    line = F.translate("original", "\r\n", "  ").alias("line")
+    ok = parsed_messages(spark, folder).where("ok").select(line, "publish_time", "message_id")
     out = run_folder(spark, "windowed")
     sinks.write_windowed_text(ok, "publish_time", out, window="1 minute", shards=1,
                               prefix="changes-", suffix=".json", key_cols=["message_id"])
@@ -206,12 +210,13 @@ def load_evolving(spark: SparkSession, rows: DataFrame, table: str, hints: dict[
     again replaces its rows. Returns ``(appended, dead_letters)``: this batch's rows read
     back, and the rows whose values do not convert, with their non-field columns.
     """
-    ev.evolve_table(spark, table, ev.added_fields(rows, spark.table(table).columns, hints))
+    ev.evolve_table(spark, table, ev.added_fields(rows, spark.table(table).drop(sinks.BATCH_COLUMN).schema, hints))
     schema = T.StructType([f for f in spark.table(table).schema.fields if f.name != sinks.BATCH_COLUMN])
     keep = [c for c in rows.columns if c != "fields" and c not in schema.names]
     converted = ev.convert_fields(rows, schema, keep=keep)
     sinks.append_batch(converted.where(F.col("convert_error").isNull()).select(*schema.names), table, root, batch_id)
-    appended = spark.table(table).where(F.col(sinks.BATCH_COLUMN) == str(batch_id)).select(*schema.names)
+    appended = spark.table(table).where(F.col(sinks.BATCH_COLUMN) == str(batch_id)).select(
+        *[F.col(sinks.quote_part(f.name)).alias(ev.field_name(f)) for f in schema.fields])
     return appended, converted.where(F.col("convert_error").isNotNull())
 
 
@@ -309,4 +314,23 @@ def replicate_all_tables(spark: SparkSession, folder: str) -> DataFrame:
     rows = merged.select("dataset", "table_name", F.map_from_entries("fields").alias("fields"))
     tables = destinations.write_tables(rows, root, replicas, ev.CDC_HINTS)
     return destinations.read_tables(
-        spark, tables, {"ID": "string", cdc.TS: "timestamp", cdc.DELETED: "boolean"})
+        spark, tables, {"ID": "string", cdc.TS: "timestamp", cdc.DELETED: "boolean"}, root)
+
+
+ORDER_STATE = ["change_id", "account", "symbol", "side", "status", "limit_price"]
+
+
+def fills_with_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Every fill message with the state that its order had at the moment of the fill."""
+    value = {c: F.try_element_at("fields", F.lit(c)) for c in ("order_id", cdc.TS, cdc.DELETED)}
+    rows = M.routed_rows(routed_messages(spark, folder)).where("table_name = 'fills'").dropDuplicates(["message_id"])
+    fills = rows.where(F.coalesce(value[cdc.DELETED] != "true", F.lit(True))).select(
+        "message_id", "dataset", from_text(value["order_id"], "bigint").alias("order_id"),
+        from_text(value[cdc.TS], "timestamp").alias("fill_time"),
+    )
+    changes = read_table(spark, folder, "order_changes").select(F.col("ID").alias("order_id"), *ORDER_STATE, cdc.TS, cdc.DELETED)
+    # Of changes at one time those without a delete flag win, then those that don't delete.
+    kept = F.when(F.col(cdc.DELETED).isNull(), 2).when(~F.col(cdc.DELETED), 1).otherwise(0)
+    known = state_at(fills, changes, "order_id", "fill_time", cdc.TS, [kept, F.col("change_id")])
+    return known.select("message_id", "dataset", "order_id", "fill_time", *[f"state.{c}" for c in ORDER_STATE],
+                        F.col(f"state.{cdc.DELETED}").alias("order_deleted"))

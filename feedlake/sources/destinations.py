@@ -98,12 +98,21 @@ def summarize_tables(spark: SparkSession, tables: dict[tuple[str, str], str]) ->
     return spark.createDataFrame(counts, SUMMARY)
 
 
-def read_tables(spark: SparkSession, tables: dict[tuple[str, str], str], typed: dict[str, str]) -> DataFrame:
+def read_tables(spark: SparkSession, tables: dict[tuple[str, str], str], typed: dict[str, str], root: str) -> DataFrame:
     """The rows of all tables: ``(dataset, table_name, *typed, fields)``.
 
     ``typed`` names the columns, with their types, that stand for themselves (NULL where a
-    table lacks one); ``fields`` maps the others to their texts, without NULLs.
+    table lacks one); ``fields`` maps the others to their texts, without NULLs. The rows are gathered
+    under ``root``, as only that one read can have columns whose names differ just in case.
     """
+    with sinks.session_setting(spark, "spark.sql.caseSensitive", "true"):
+        rows = _rows_of(spark, tables, typed)
+        location = f"{root.rstrip('/')}/read-{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)
+
+
+def _rows_of(spark: SparkSession, tables: dict[tuple[str, str], str], typed: dict[str, str]) -> DataFrame:
     parts = []
     for (dataset, name), table in sorted(tables.items()):
         written = spark.table(table)

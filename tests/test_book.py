@@ -127,3 +127,28 @@ def test_percentiles_equal_a_sort(spark):
     for r in got.collect():
         own = sorted(v for g, v in rows if g == r.g)
         assert (r.low, r.mid, r["all"]) == tuple(own[-(-len(own) * p // 100) - 1] for p in (1, 50, 100))
+
+
+def test_quoted_spreads(tagged):
+    seen, quotes = defaultdict(list), defaultdict(list)
+    for found in messages(tagged).values():
+        for r in found:
+            seen[r.stock_symbol, r.event_time.date()].append(r.event_time)
+    for r in book.best_quotes(tagged).collect():
+        quotes[r.stock_symbol].append(r)
+    want = {}
+    for (symbol, day), times in seen.items():
+        own = sorted(quotes[symbol], key=lambda r: r.event_time)
+        both = crossed = weighted = 0
+        for r, after in zip(own, [*own[1:], None]):
+            start, end = max(r.event_time, min(times)), min(after.event_time if after else max(times), max(times))
+            if end > start and r.best_bid is not None and r.best_ask is not None:
+                ms = round((end - start).total_seconds() * 1000)
+                both += ms
+                crossed += ms * (r.best_bid >= r.best_ask)
+                weighted += ms * (r.best_ask - r.best_bid)
+        updates = sum(r.event_time.date() == day for r in own)
+        want[symbol, day] = (updates, both, crossed, pytest.approx(weighted / both) if both else None)
+    got = {(r.stock_symbol, r.quote_date): tuple(r)[2:] for r in book.quoted_spreads(tagged).collect()}
+    assert got == want
+    assert sum(v[1] > 0 for v in want.values()) > 5

@@ -41,7 +41,7 @@ def test_later_batches_add_columns(spark, scratch):
     for batch, fields in enumerate([{"a": "1"}, {"b": "2"}, {"b": "2"}]):
         tables = destinations.write_tables(spark.createDataFrame([("d", "t", fields)], rows), scratch, "evolve_t__",
                                            batch_id=min(batch, 1))
-    back = destinations.read_tables(spark, tables, {"a": "string"})
+    back = destinations.read_tables(spark, tables, {"a": "string"}, scratch)
     assert sorted((r["a"] or "", r["fields"].get("b")) for r in back.collect()) == [("", "2"), ("1", None)]
 
 
@@ -60,6 +60,21 @@ def test_replicas_follow_the_daily_merges(spark, scratch):
     assert got == [("a", "1", "new"), ("b", "", "no id"), ("b", "", "no id"), ("b", "1", ""), ("b", "3", "")]
 
 
+def test_fields_that_differ_only_in_case(spark, scratch):
+    _write(spark, scratch, [(0, "oms", "orders", {"ID": 1, "venue": "a"}), (1, "oms", "orders", {"ID": 2, "venue": "b", "Venue": "c"})])
+    spark.createDataFrame([(7, None)], "ID long, note string").write.parquet(f"{scratch}/order_replica.parquet")
+    loaded = jobs.load_evolving_table(spark, scratch)
+    assert loaded.columns == ["ID", "note", "Venue", "venue"]
+    assert sorted(tuple(r) for r in loaded.collect()) == [(1, None, None, "a"), (2, None, "c", "b")]
+
+
+def test_replicas_keep_fields_that_differ_only_in_case(spark, scratch):
+    same = {"_metadata_deleted": False, "_metadata_timestamp": "2026-03-02T00:00:00Z"}
+    _write(spark, scratch, [(0, "oms", "t", {"ID": 1, "note": "a", "Note": "b"} | same), (1, "oms", "u", {"ID": 1, "NOTE": "c"} | same)])
+    got = {r["table_name"]: r["fields"] for r in jobs.replicate_all_tables(spark, scratch).collect()}
+    assert got == {"t": {"note": "a", "Note": "b"}, "u": {"NOTE": "c"}}
+
+
 def test_times_need_a_zone_and_decimals_no_exponent(spark):
     times = ["2026-03-02", "2026-03-02T10:00:00", "2026-03-02T10:00:00Z", "2026-03-02T10:00:00.5+01:00"]
     df = spark.createDataFrame([(t,) for t in times], "t string")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from feedlake.functions.entities import parse_entity
 from feedlake.functions.fields import to_integer
 from feedlake.functions.json import is_json_object, json_error, json_fields
 from feedlake.operators.feed import tag_feed_lines
@@ -20,6 +21,25 @@ def test_only_one_standard_object_is_json(spark):
         assert (error is None) == valid, text
 
 
+def test_json_numbers_stay_as_written(spark):
+    fields = {"a": "1.10", "b": "1e2", "c": "-0", "d": "12345678901234567890.123", "e": 'x "1.10", 2.50]', "f": '{"g":[1.50,"2.0",-3E+5],"h":null}'}
+    text = '{"a":1.10,"b": 1e2 ,"c":-0,"d":12345678901234567890.123,"e":"x \\"1.10\\", 2.50]","f":{"g":[1.50,"2.0",-3E+5],"h":null}}'
+    bad = ['{"a":01}', '{"a":1.}', '{"a":.5}', '{"a":+1}', '{"a":- 1}', "{1 :2}", '{"a":1 2}', '{"a":1']
+    df = spark.createDataFrame([(t,) for t in [text, *bad, '{"a":"' + "x" * 500_000 + '","b":7.0}']], "t string")
+    first, *others, long = [r[0] for r in df.select(json_fields(F.col("t"))).collect()]
+    assert first == fields
+    assert others == [None] * len(bad)
+    assert long["b"] == "7.0" and len(long["a"]) == 500_000
+
+
+def test_entities_have_the_form_of_entities(spark):
+    good = ["{}", '{"key":null}', '{"properties":{}}', '{"key":{"path":[{"kind":"K","id":"5"}]},"properties":{"a":{"integerValue":"1"}}}']
+    bad = ['{"key":"abc"}', '{"properties":5}', '{"key":{"path":7}}', '{"properties":{"a":5}}', '{"properties":[]}']
+    df = spark.createDataFrame([(t,) for t in good + bad], "t string")
+    for text, entity in df.select("t", parse_entity(F.col("t"))).collect():
+        assert entity.ok == (text in good), text
+
+
 def test_a_line_break_does_not_end_a_number(spark):
     df = spark.createDataFrame([("12",), ("12\n",)], "t string")
     assert [r[0] for r in df.select(to_integer(F.col("t"))).collect()] == [12, None]
