@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from feedlake.llm.tables import saved
+from feedlake.llm.tables import beside, saved
 from feedlake.sources.tables import read_table
 
 MAX_REPEATS = 3
@@ -119,9 +119,10 @@ def balanced_sample(units: DataFrame, block: int = BLOCK) -> DataFrame:
     schema = units.select("source_id", "digest", "copy", "size", "chance").schema
     columns, settled, level = schema.names, [], 0
     while True:
-        counts = units.groupBy("source_id").agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks"))
+        counts = saved(units.groupBy("source_id").agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks")), "mix_blocks")
         place = F.pmod(F.xxhash64("digest", "copy", F.lit(level)), F.col("blocks"))
-        dealt = units.join(counts, "source_id").withColumn("block", place)
+        # Dealt by block as well: a join's own partitioning would leave each source in one task.
+        dealt = units.join(beside(counts), "source_id").withColumn("block", place).repartition("source_id", "block")
         types = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema)
         done = dealt.groupBy("source_id", "block").applyInPandas(
             lambda pdf: _settle(pdf)[columns], types
