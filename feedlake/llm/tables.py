@@ -5,19 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.session import run_folder
+from feedlake.sources.tables import saved
 
+__all__ = ["beside", "saved"]
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once as Parquet in the shared folder and read back.
-
-    Later steps then read the same rows whatever happens to the tasks or executors that
-    produced them, and nothing upstream is computed twice.
-    """
-    spark = df.sparkSession
-    path = run_folder(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
 
 # A side of a join up to this size (as written) is copied to every executor.
 BROADCAST_BYTES = 8 << 20

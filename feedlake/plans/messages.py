@@ -21,7 +21,7 @@ from feedlake.operators import messages as M
 from feedlake.operators.as_of import state_at
 from feedlake.session import run_folder, unique_name
 from feedlake.sources import destinations, sinks
-from feedlake.sources.tables import read_table, spread
+from feedlake.sources.tables import read_table, saved, spread
 
 AS_OF = "2026-03-31"
 RETENTION_DAYS = 3
@@ -261,13 +261,9 @@ def stage_routed(spark: SparkSession, msgs: DataFrame, root: str, prefix: str,
     table of every destination in ``msgs``.
     """
     hints = ev.CDC_HINTS if hints is None else hints
-    checked = M.checked_messages(msgs, hints).persist()
-    try:
-        sinks.append_batch(M.message_dead_letters(checked.where("failure IS NOT NULL"), "failure"),
-                           dead_letter_table, root, batch_id)
-        return destinations.write_tables(M.routed_rows(checked.where("failure IS NULL")), root, prefix, hints, batch_id)
-    finally:
-        checked.unpersist()
+    checked = saved(M.checked_messages(msgs, hints), "checked_messages")
+    sinks.append_batch(M.message_dead_letters(checked.where("failure IS NOT NULL"), "failure"), dead_letter_table, root, batch_id)
+    return destinations.write_tables(M.routed_rows(checked.where("failure IS NULL")), root, prefix, hints, batch_id)
 
 
 def stage_changes_routed(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.operators import feed as ops
-from feedlake.plans.feed import REJECT_COLUMNS, book_lines, load_feed
+from feedlake.plans.feed import book_lines, load_feed
 from feedlake.session import run_folder, unique_name
 from feedlake.sources import sinks
 
@@ -43,7 +43,7 @@ def replay_dead_letters(
     Returns ``(source_file, line_no, line, repaired, loaded)`` for each dead letter there was.
     ``options`` are those of :func:`feedlake.operators.feed.tag_feed_lines` that the load used.
     """
-    letters = spark.table(dead_letters).select(*REJECT_COLUMNS)
+    letters = spark.table(dead_letters).select(*ops.REJECT_COLUMNS)
     batch = "replay-" + hashlib.sha1(sinks.table_location(spark, dead_letters).encode()).hexdigest()
     kept = letters.withColumnsRenamed({"line": "original", ops.ERROR: "original_error"})
     tagged = ops.tag_feed_lines(kept.withColumn("line", repair(F.col("original"))), **options)

@@ -13,7 +13,6 @@ from feedlake.sources import sinks
 from feedlake.streaming import run_available, table_stream
 
 BOOK_LINES_SCHEMA = "source_file string, line_no bigint, line string"
-REJECT_COLUMNS = ["source_file", "line_no", "line", ops.ERROR]
 
 
 def feed_batch_writer(table: str, dead_letter_table: str, root: str,
@@ -21,16 +20,19 @@ def feed_batch_writer(table: str, dead_letter_table: str, root: str,
     """A ``foreachBatch`` function that loads one micro-batch of feed lines.
 
     Loaded rows go to ``table`` and rejects to ``dead_letter_table``, both under the
-    batch id, so replaying a batch rewrites exactly its own rows.
+    batch id, so replaying a batch replaces exactly its own rows. Lines are parsed and
+    written in one pass, and no batch is held in memory.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        tagged = ops.tag_feed_lines(batch, layouts=layouts).persist()
-        try:
-            sinks.append_batch(ops.loaded_rows(tagged, layouts), table, root, batch_id)
-            sinks.append_batch(tagged.where(F.col(ops.ERROR).isNotNull()).select(*REJECT_COLUMNS),
-                               dead_letter_table, root, batch_id)
-        finally:
-            tagged.unpersist()
+        spark = batch.sparkSession
+        tagged = ops.tag_feed_lines(batch, layouts=layouts)
+        rejected = F.col(ops.ERROR).isNotNull()
+        kept = tagged.where(F.col(ops.ROUTE).isin(*layouts) | rejected)
+        outcome = F.when(rejected, F.lit("rejected")).otherwise(F.lit("loaded"))
+        location = sinks.write_split(ops.with_outcome(kept, outcome), root, f"{table}_parsed")
+        for name, value, columns in ((table, "loaded", ops.FEED_COLUMNS), (dead_letter_table, "rejected", ops.REJECT_COLUMNS)):
+            schema = tagged.select(*columns).schema
+            sinks.attach_batch(spark, name, schema, root, batch_id, sinks.outcome_folder(location, value))
     return write
 
 

@@ -13,7 +13,7 @@ from feedlake.operators import messages as M
 from feedlake.plans import messages as message_jobs
 from feedlake.session import run_folder, unique_name
 from feedlake.sources import sinks
-from feedlake.sources.tables import read_table
+from feedlake.sources.tables import read_table, saved
 from feedlake.streaming import run_available, table_stream
 
 MESSAGE_SCHEMA = "message_id string, publish_time timestamp, attributes map<string,string>, payload binary"
@@ -26,13 +26,9 @@ def message_stream(spark: SparkSession, folder: str, files_per_batch: int | None
 def parse_batch_writer(rows_table: str, dead_letter_table: str, root: str):
     """A ``foreachBatch`` function writing routed rows and dead letters under the batch id."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        routed = M.route_messages(M.parse_messages(batch)).persist()
-        try:
-            sinks.append_batch(M.routed_rows(routed), rows_table, root, batch_id)
-            sinks.append_batch(M.message_dead_letters(M.failed_messages(routed), "failure"),
-                               dead_letter_table, root, batch_id)
-        finally:
-            routed.unpersist()
+        routed = saved(M.route_messages(M.parse_messages(batch)), "routed_messages")
+        sinks.append_batch(M.routed_rows(routed), rows_table, root, batch_id)
+        sinks.append_batch(M.message_dead_letters(M.failed_messages(routed), "failure"), dead_letter_table, root, batch_id)
     return write
 
 

@@ -68,6 +68,14 @@ def test_replayed_batch_is_written_once(spark, small, scratch):
     assert sinks.read_batches(spark, "replay_book_t").count() == once == feed_ops.parse_feed(lines).count()
 
 
+def test_batches_are_not_held_in_memory(spark, small, scratch, monkeypatch):
+    lines = spark.read.parquet(f"{small}/book_lines.parquet")
+    held = []
+    monkeypatch.setattr(type(lines), "persist", lambda self, *_: held.append(self) or self)
+    stream_feed.feed_batch_writer("unheld_book_t", "unheld_book_rejects_t", scratch)(lines, 0)
+    assert not held
+
+
 def test_replayed_staging_batch_is_written_once(spark, small, scratch):
     from feedlake.plans import messages as message_jobs
 
