@@ -6,7 +6,8 @@ twice changes nothing.
 
 from __future__ import annotations
 
-from heapq import heapify, heappop, heappush
+from collections.abc import Iterator
+from heapq import heappop, heappush
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from feedlake.operators.feed import ERROR, EVENT_TIME, ORDER_BOOK_LAYOUTS, ROUTE
+from feedlake.sources.tables import saved
 
 # Changes of one symbol's book that one task replays.
 SLICE_CHANGES = 200_000
@@ -22,7 +24,14 @@ RANGE_BITS = 16
 # Milliseconds of one coarse step of a lifetime, as a power of two.
 STEP_BITS = 16
 
+# A missing time as a whole number of microseconds.
+_NO_TIME = -(2**63)
+
 _LEVEL = ["stock_symbol", "side", "price"]
+_MESSAGE_COLUMNS = [
+    ROUTE, ERROR, EVENT_TIME, "source_file", "line_no", "sequence_number", "order_reference_number",
+    "stock_symbol", "buy_sell_indicator", "price", "shares",
+]
 _QUOTE_SCHEMA = (
     "stock_symbol string, event_time timestamp_ntz, best_bid double, bid_shares bigint, best_ask double, ask_shares bigint"
 )
@@ -77,18 +86,15 @@ def time_slices(changes: DataFrame, slice_changes: int = SLICE_CHANGES) -> DataF
     return changes.join(slices, same).drop("_symbol", "minute")
 
 
-def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
-    """The quotes of one symbol's slice. Rows without a time are the book that it starts from."""
-    pdf = pdf.sort_values(EVENT_TIME, na_position="first")
-    levels: dict[str, dict[float, int]] = {"B": {}, "S": {}}
-    heaps: dict[str, list[float]] = {"B": [], "S": []}  # bids by negated price; may hold levels that are gone
-    opening = int(pdf[EVENT_TIME].isna().sum())
-    rows = list(zip(pdf["side"], pdf["price"], pdf["shares"], pdf["orders"]))
-    for side, price, shares, _ in rows[:opening]:
-        levels[side][price] = shares
-    for side, sign in (("B", -1), ("S", 1)):
-        heaps[side] = [sign * price for price in levels[side]]
-        heapify(heaps[side])
+def _replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The quotes of a task's slices, whose rows come slice by slice in order of time.
+
+    Rows without a time are the book that a slice starts from.
+    """
+    nothing = (None, None, None, None)
+    levels: dict[str, dict[float, int]] = {}
+    heaps: dict[str, list[float]] = {}  # bids by negated price; may hold levels that are gone
+    current, moment, quote, found = None, None, nothing, []
 
     def best(side: str, sign: int) -> tuple:
         heap, level = heaps[side], levels[side]
@@ -96,24 +102,42 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
             heappop(heap)
         return (sign * heap[0], level[sign * heap[0]]) if heap else (None, None)
 
-    quote, found = (*best("B", -1), *best("S", 1)), []
-    times = pdf[EVENT_TIME].to_numpy()
-    for at in range(opening, len(rows)):
-        side, price, shares, orders = rows[at]
-        if not orders:
-            levels[side].pop(price, None)
-        else:
-            if price not in levels[side]:
-                heappush(heaps[side], -price if side == "B" else price)
-            levels[side][price] = shares
-        if at + 1 == len(rows) or times[at + 1] != times[at]:
-            now = (*best("B", -1), *best("S", 1))
-            if now != quote:
-                found.append((times[at], *now))
-                quote = now
-    out = pd.DataFrame(found, columns=[EVENT_TIME, "best_bid", "bid_shares", "best_ask", "ask_shares"])
-    out.insert(0, "stock_symbol", pdf["stock_symbol"].iloc[0])
-    return out.astype({"bid_shares": "Int64", "ask_shares": "Int64"})
+    def settle() -> None:
+        """Note the quote if the moment that ends here has changed it."""
+        nonlocal quote
+        now = (*best("B", -1), *best("S", 1))
+        if now != quote and moment != _NO_TIME:
+            found.append((current[0], moment, *now))
+        quote = now
+
+    def frame() -> pd.DataFrame:
+        out = pd.DataFrame(found, columns=["stock_symbol", EVENT_TIME, "best_bid", "bid_shares", "best_ask", "ask_shares"])
+        found.clear()
+        out[EVENT_TIME] = out[EVENT_TIME].astype("int64").astype("datetime64[us]")
+        return out.astype({"bid_shares": "Int64", "ask_shares": "Int64"})
+
+    for pdf in batches:
+        times = pdf[EVENT_TIME].to_numpy("datetime64[us]").astype("int64").tolist()
+        columns = [pdf[name].tolist() for name in ("stock_symbol", "slice", "side", "price", "shares", "orders")]
+        for symbol, slice_, side, price, shares, orders, time in zip(*columns, times):
+            if (symbol, slice_) != current:
+                if current:
+                    settle()
+                current, moment, quote = (symbol, slice_), time, nothing
+                levels, heaps = {"B": {}, "S": {}}, {"B": [], "S": []}
+            elif time != moment:
+                settle()
+                moment = time
+            if not orders:
+                levels[side].pop(price, None)
+            else:
+                if price not in levels[side]:
+                    heappush(heaps[side], -price if side == "B" else price)
+                levels[side][price] = shares
+        yield frame()
+    if current:
+        settle()
+        yield frame()
 
 
 def best_quotes(tagged: DataFrame, slice_changes: int = SLICE_CHANGES) -> DataFrame:
@@ -122,7 +146,7 @@ def best_quotes(tagged: DataFrame, slice_changes: int = SLICE_CHANGES) -> DataFr
     The feed is one span: orders rest overnight. An empty side is NULL. A busy symbol's time is
     cut into slices that are replayed apart, each from the price levels carried over into it.
     """
-    changes = time_slices(level_changes(tagged), slice_changes)
+    changes = saved(time_slices(saved(level_changes(tagged), "level_changes"), slice_changes), "sliced_changes")
     last = changes.groupBy("stock_symbol").agg(F.max("slice").alias("last"))
     following = F.lead("slice").over(W.partitionBy(*_LEVEL).orderBy(EVENT_TIME))
     carried = changes.withColumn("next", following).join(
@@ -132,7 +156,8 @@ def best_quotes(tagged: DataFrame, slice_changes: int = SLICE_CHANGES) -> DataFr
         EVENT_TIME, F.lit(None).cast("timestamp_ntz")
     )
     books = changes.unionByName(opening.select(*changes.columns))
-    return books.groupBy("stock_symbol", "slice").applyInPandas(_replay, _QUOTE_SCHEMA)
+    in_order = books.repartition("stock_symbol", "slice").sortWithinPartitions("stock_symbol", "slice", EVENT_TIME)
+    return in_order.mapInPandas(_replay, _QUOTE_SCHEMA)
 
 
 def sequence_gaps(tagged: DataFrame, range_bits: int = RANGE_BITS) -> DataFrame:
@@ -239,8 +264,10 @@ def quoted_spreads(tagged: DataFrame) -> DataFrame:
     name = ["stock_symbol", "quote_date"]
     quote = F.struct("best_bid", "best_ask").alias("quote")
     none = F.lit(None).cast("timestamp_ntz")
-    quotes = best_quotes(tagged).select("stock_symbol", day, EVENT_TIME, quote, none.alias("opens"), none.alias("closes"))
-    measured = order_messages(tagged).groupBy("stock_symbol", day).agg(
+    # Messages and quotes are each needed twice; the feed is parsed and the book replayed once.
+    messages = saved(order_messages(tagged).select(*_MESSAGE_COLUMNS), "order_messages")
+    quotes = saved(best_quotes(messages), "best_quotes").select("stock_symbol", day, EVENT_TIME, quote, none.alias("opens"), none.alias("closes"))
+    measured = messages.groupBy("stock_symbol", day).agg(
         F.min(EVENT_TIME).alias("opens"), F.max(EVENT_TIME).alias("closes")
     ).select(*name, none.alias(EVENT_TIME), F.lit(None).cast(quotes.schema["quote"].dataType).alias("quote"), "opens", "closes")
     days = quotes.unionAll(measured).groupBy(*name).agg(

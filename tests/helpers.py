@@ -61,3 +61,8 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     raise AssertionError(
         f"{len(actual)} rows, expected {len(expected)}; missing {missing[:3]}, extra {extra[:3]}"
     )
+
+
+def plan_text(df) -> str:
+    """The steps that Spark plans for ``df``."""
+    return df._jdf.queryExecution().executedPlan().toString()

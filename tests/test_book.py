@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feedlake.operators import book
 from feedlake.operators.feed import tag_feed_lines
 from feedlake.plans import feed
-from tests.helpers import assert_same_rows, canonical, spark_rows
+from tests.helpers import assert_same_rows, canonical, plan_text, spark_rows
 
 
 def messages(tagged) -> dict[int, list]:
@@ -152,3 +152,7 @@ def test_quoted_spreads(tagged):
     got = {(r.stock_symbol, r.quote_date): tuple(r)[2:] for r in book.quoted_spreads(tagged).collect()}
     assert got == want
     assert sum(v[1] > 0 for v in want.values()) > 5
+
+
+def test_spreads_replay_the_book_once(tagged):
+    assert "InPandas" not in plan_text(book.quoted_spreads(tagged))
