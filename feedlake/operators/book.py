@@ -165,21 +165,31 @@ def sequence_gaps(tagged: DataFrame, range_bits: int = RANGE_BITS) -> DataFrame:
 
     Of a gap's numbers, ``unloaded`` stand in a line that was not loaded and ``lost`` in none. Gaps
     are found within ranges of numbers, then between the ranges' ends, so a large file is
-    spread over tasks.
+    spread over tasks. A range is sorted once and then read in order, with no table of its numbers in memory.
     """
     loaded = F.col(ROUTE).isin(*ORDER_BOOK_LAYOUTS) & F.col(ERROR).isNull()
     text = F.get(F.split("line", ","), 1)
     unloaded = F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("bigint"))
-    numbers = tagged.select(
+    carried = tagged.select(
         "source_file", F.when(loaded, F.col("sequence_number")).otherwise(unloaded).alias("number"),
         F.when(loaded, F.col("line_no")).alias("loaded_line"),
-    ).where("number IS NOT NULL").groupBy("source_file", "number").agg(F.count_distinct("loaded_line").alias("lines"))
+    ).where("number IS NOT NULL").withColumn("range", F.shiftright("number", range_bits))
 
-    part = ["source_file", F.shiftright("number", range_bits).alias("range")]
-    is_loaded = F.col("lines") > 0
+    by_line = W.partitionBy("source_file", "range").orderBy("number", "loaded_line")
     in_order = W.partitionBy("source_file", "range").orderBy("number")
+    line = F.struct("number", "loaded_line")
+    is_new = F.col("loaded_line").isNotNull() & ~line.eqNullSafe(F.lag(line).over(by_line))
+    seen = carried.select(
+        "source_file", "range", "number", is_new.cast("bigint").alias("new"),
+        (~F.col("number").eqNullSafe(F.lead("number").over(by_line))).alias("ends"), "loaded_line",
+    ).withColumn("so_far", F.sum("new").over(by_line.rowsBetween(W.unboundedPreceding, 0))).where("ends")
+    numbers = seen.select(
+        "source_file", "range", "number", (F.col("so_far") - F.lag("so_far", 1, 0).over(in_order)).alias("lines")
+    )
+
+    is_loaded = F.col("lines") > 0
     # How many unloaded numbers lie below each one in its range.
-    passed = numbers.select("*", part[1]).withColumn("passed", F.sum(F.when(is_loaded, 0).otherwise(1)).over(in_order))
+    passed = numbers.withColumn("passed", F.sum(F.when(is_loaded, 0).otherwise(1)).over(in_order))
     borders = passed.groupBy("source_file", "range").agg(
         F.min(F.when(is_loaded, F.struct("number", "passed"))).alias("first"),
         F.max(F.when(is_loaded, F.struct("number", "passed"))).alias("last"),
@@ -188,23 +198,25 @@ def sequence_gaps(tagged: DataFrame, range_bits: int = RANGE_BITS) -> DataFrame:
     ranges = W.partitionBy("source_file").orderBy("range")
     earlier = F.sum("unloaded").over(ranges) - F.col("unloaded")
     ends = borders.withColumn("earlier", earlier).where("first IS NOT NULL").select(
-        "source_file", "range", "first.number", (F.col("first.passed") + F.col("earlier")).alias("passed"),
+        "source_file", "first.number", (F.col("first.passed") + F.col("earlier")).alias("passed"),
         F.lag(F.struct(F.col("last.number"), (F.col("last.passed") + F.col("earlier")).alias("passed"))).over(ranges).alias("before"),
+        F.lit(0).cast("bigint").alias("lines"),
     )
     inner = passed.where(is_loaded).withColumn("before", F.lag(F.struct("number", "passed")).over(in_order))
-    columns = ["source_file", "number", "passed", "before"]
-    neighbours = inner.select(*columns).unionAll(ends.select(*columns)).where(F.col("number") - 1 > F.col("before.number"))
+    neighbours = inner.select("source_file", "number", "passed", "before", "lines").unionAll(ends)
     missing = F.col("passed") - F.col("before.passed")
     width = F.col("number").cast("decimal(20,0)") - F.col("before.number").cast("decimal(20,0)") - 1
-    gaps = neighbours.select(
-        "source_file", F.lit("gap").alias("finding"), (F.col("before.number") + 1).alias("first_sequence"),
+    none, no_loss = F.lit(0).cast("bigint"), F.lit(0).cast("decimal(20,0)")
+    gap = F.when(F.col("number") > F.col("before.number") + 1, F.struct(
+        F.lit("gap").alias("finding"), (F.col("before.number") + 1).alias("first_sequence"),
         (F.col("number") - 1).alias("last_sequence"), (width - missing).cast("decimal(20,0)").alias("lost"),
-        missing.alias("unloaded"), F.lit(0).cast("bigint").alias("lines"),
-    )
-    repeats = numbers.where("lines > 1").select(
-        "source_file", F.lit("repeat"), "number", "number", F.lit(0).cast("decimal(20,0)"), F.lit(0).cast("bigint"), "lines"
-    )
-    return gaps.unionAll(repeats)
+        missing.alias("unloaded"), none.alias("lines"),
+    ))
+    repeat = F.when(F.col("lines") > 1, F.struct(
+        F.lit("repeat").alias("finding"), F.col("number").alias("first_sequence"), F.col("number").alias("last_sequence"),
+        no_loss.alias("lost"), none.alias("unloaded"), F.col("lines"),
+    ))
+    return neighbours.select("source_file", F.inline(F.array_compact(F.array(gap, repeat))))
 
 
 def exact_percentiles(rows: DataFrame, group: str, value: str, percents: dict[str, int], step_bits: int = STEP_BITS) -> DataFrame:

@@ -112,6 +112,10 @@ def test_sequence_gaps(tagged, range_bits):
     assert_same_rows(spark_rows(book.sequence_gaps(tagged, range_bits)), plain_gaps(tagged))
 
 
+def test_sequence_numbers_are_not_gathered_in_memory(tagged):
+    assert "HashAggregate" not in plan_text(book.sequence_gaps(tagged))
+
+
 def test_gaps_at_the_ends_of_the_number_range(spark):
     # Made-up deletes and system events with sequence numbers far apart.
     lines = [f"D,{n},1,5,0,AB,P,A,Q,B" for n in (-(2**63), -5, -5, 9, 2**63 - 1)] + ["V,-7,1,5,0,O,A,AB", "x,+8", "V,99999999999999999999,1"]
