@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedlake.operators import feed as ops
 from feedlake.plans import feed as jobs
+from tests.helpers import plan_text
 
 # A hand-written feed: nine loadable lines, a system event, an unknown type, then rejects.
 GOLDEN = """A,1,1001,P,B,100,ABC,25.10,34200,5,L,AARCA
@@ -155,3 +156,10 @@ def test_latest_order_state_against_python(spark, small):
         assert got[ref]["last_message_type"] == last["route"]
         assert got[ref]["messages"] == len(group)
         assert got[ref]["shares"] == (sized[-1]["shares"] if sized else None)
+
+
+def test_codes_are_counted_without_sorting_the_feed(spark, small):
+    plan = plan_text(jobs.decode_codes(spark, small))
+    # Steps stand above those that they read from, so the first count is the last one named.
+    assert "Sort" not in plan[plan.rindex("HashAggregate"):]
+    assert plan.count("HashAggregate") >= 2
