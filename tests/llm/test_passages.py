@@ -52,3 +52,43 @@ def test_planted_passages(spark):
         assert reached == group
     assert {r.end_word - r.first_word for r in got if r.doc_id in groups[0]} == {60}
     assert passages.repeated_passages(df.limit(0)).collect() == []
+
+
+def test_repeated_words_give_few_windows():
+    hashes = np.r_[np.arange(50, 80), np.full(3000, 7), np.arange(80, 100), np.tile([5, 9], 300)].astype(np.uint64)
+    places = passages._spaced(hashes, passages.compact_windows(hashes, 11)[:, 1], 11)
+    assert len(places) < 450
+    for start in range(len(hashes) - 10):
+        inside = places[(places >= start) & (places < start + 11)]
+        assert hashes[start : start + 11].min() in hashes[inside]
+
+
+def test_partial_copies_hide_no_passage(spark):
+    """Made-up texts: pairs share 50 words, one of them edited, and many others hold three quarters of those."""
+    rng = random.Random(11)
+    docs, pairs = [], []
+    for i in range(40):
+        passage = words(rng, 50)
+        edited = list(passage)
+        if i % 2:
+            edited[rng.randrange(50)] = "edit"
+        pairs.append((len(docs), len(docs) + 1))
+        docs += [words(rng, 60) + p + words(rng, 60) for p in (passage, edited)]
+        docs += [words(rng, 60) + passage[at : at + 37] + words(rng, 60) for at in rng.choices(range(14), k=10)]
+    rows = [(i, " ".join(d)) for i, d in enumerate(docs)]
+    got = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(sorted((r.doc_id, r.other_id))) for r in got} == set(pairs)
+    assert all(r.group_id == min(r.doc_id, r.other_id) for r in got)
+
+
+def test_groups_hold_all_linked_documents(spark):
+    """Made-up texts: a phrase of 30 words in all, three passages around it, and whole copies."""
+    rng = random.Random(12)
+    phrase = words(rng, 30)
+    sides = [words(rng, 30) for _ in range(3)]
+    docs = [words(rng, 100) + (sides[i % 4] if i % 4 < 3 else words(rng, 30)) + phrase + words(rng, 100) for i in range(60)]
+    rows = [(i, " ".join(d)) for i, d in enumerate(docs)] + [(60 + i, " ".join(docs[i])) for i in range(4)]
+    got = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    group = {i: r.group_id for r in got for i in (r.doc_id, r.other_id)}
+    copies = {60: 0, 61: 1, 62: 2, 63: 3, 3: 3}
+    assert group == {i: i % 4 for i in range(60) if i % 4 < 3} | copies
