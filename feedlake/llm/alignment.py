@@ -43,7 +43,7 @@ PAIRS_AT_A_TIME = 1 << 22
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 # Texts encoded between two outputs, and tokens aligned in one vectorised step.
 _TEXTS_AT_A_TIME = 500
-_PAIRS_HELD = 1 << 20
+_PAIRS_HELD = 1 << 18
 _TOKENS_AT_A_TIME = 1 << 17
 # Counts in one stored piece of a vector, and how many tasks' pieces are added up in one step.
 _PIECE = 1 << 16

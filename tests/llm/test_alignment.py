@@ -100,3 +100,16 @@ def test_perfect_hash_numbers_every_key_once(size):
     keys = np.random.default_rng(size).choice(1 << 40, size, replace=False)
     hashed = PerfectHash(keys)
     assert sorted(hashed.numbers(keys).tolist()) == list(range(size))
+
+
+def test_counted_pairs_leave_a_task_in_bounded_pieces():
+    class Run:
+        def __init__(self, start: int):
+            self.pairs = np.repeat(np.arange(start, start + 100_000), 2)
+
+    pieces = list(alignment._pair_counts((None, Run(i * 50_000)) for i in range(16)))
+    assert max(p.num_rows for p in pieces) <= 400_000
+    counts = np.zeros(850_000, dtype=np.int64)
+    for piece in pieces:
+        np.add.at(counts, piece.column("pair").to_numpy(), piece.column("n").to_numpy())
+    assert counts.tolist() == [2] * 50_000 + [4] * 750_000 + [2] * 50_000
