@@ -129,10 +129,16 @@ def _spaced(hashes: np.ndarray, places: np.ndarray, shortest: int) -> np.ndarray
 
 
 def _window_rows(batches: Iterator[pd.DataFrame], phrase: int, shortest: int) -> Iterator[pd.DataFrame]:
-    """The smallest hash and its place for every compact window, many documents to a frame."""
+    """The smallest hash and its place for every compact window, many documents to a frame.
+
+    A text that comes again in the same task gives no second set of windows."""
+    seen: set[int] = set()
     for pdf in batches:
         found, held = [], 0
         for doc, text in zip(pdf["doc"], pdf["text"]):
+            if doc in seen:
+                continue
+            seen.add(doc)
             hashes = shingles(text, phrase)
             places = _spaced(hashes, compact_windows(hashes, shortest)[:, 1], shortest)
             found.append((hashes[places].view(np.int64), np.full(len(places), doc), places.astype(np.int32)))
@@ -266,13 +272,28 @@ def _subgroups(group: np.ndarray, ids: np.ndarray, needed: int) -> np.ndarray:
         label = after
 
 
-def _connected(group: np.ndarray, label: np.ndarray, ids: np.ndarray, before: int, shortest: int, similarity: float) -> Iterator[tuple]:
+def _telling(own: np.ndarray, start: np.ndarray, end: np.ndarray, joins: np.ndarray, told: np.ndarray) -> np.ndarray:
+    """Which links say something new: a passage reaching beyond those already ``told`` of its row, or the
+    first link between two sets of connected texts, numbered in ``joins``. Notes them in ``told``.
+
+    Without this, every text of a large set would be linked again to each one that joins it."""
+    new = (start < told[0, own]) | (end > told[1, own])
+    new[np.unique(joins, axis=1, return_index=True)[1]] = True
+    told[0, own] = np.minimum(told[0, own], start)
+    told[1, own] = np.maximum(told[1, own], end)
+    return new
+
+
+def _connected(
+    group: np.ndarray, label: np.ndarray, ids: np.ndarray, before: int, shortest: int, similarity: float
+) -> Iterator[tuple]:
     """``(row, other row, start, length)`` of links that connect all texts of a group with alike passages.
 
-    ``group`` holds the first row of each row's group, ``label`` that of its text in the group. All rows are compared with that one; what is
-    then not connected is split into subgroups. There every row in turn is compared with the later
-    ones that it is not connected to.
+    ``group`` holds the first row of each row's group, ``label`` that of its text in the group. All rows
+    are compared with that one; what is then not connected is split into subgroups. There every row in
+    turn is compared with the later ones that it is not connected to.
     """
+    told = np.repeat([[ids.shape[1]], [0]], len(group), axis=1)
     order, first = np.arange(len(group)), group
     places, turn, split = order, 0, False
     while len(places):
@@ -285,7 +306,8 @@ def _connected(group: np.ndarray, label: np.ndarray, ids: np.ndarray, before: in
             own, other = left[at : at + _COMPARED], to[at : at + _COMPARED]
             alike, start, length = _compared(ids, own, other, before, shortest, similarity)
             own, other = own[alike], other[alike]
-            yield own, other, start, length
+            new = _telling(own, start, start + length, np.stack([label[own], label[other]]), told)
+            yield own[new], other[new], start[new], length[new]
             moved = np.arange(len(group))
             moved[label[own]] = label[other]
             label = moved[label]
@@ -353,6 +375,29 @@ def _joined(links: DataFrame) -> DataFrame:
     return spans.drop("passage")
 
 
+def _fewest(passages: DataFrame, min_words: int) -> DataFrame:
+    """Some of each text's passages that together hold the same words, and one for each text that is only
+    ever the other one.
+
+    Of passages starting within ``min_words`` words of each other, the one that starts first and the one
+    that ends last hold all words of the rest. So their number depends on the length of the texts, not on
+    how many others share them."""
+    start, end, other = F.col("first_word"), F.col("end_word"), F.col("other")
+    stretch = passages.groupBy("doc", F.floor(start / min_words).alias("part")).agg(
+        F.min(F.struct(start, (-end).alias("until"), other)).alias("a"),
+        F.min(F.struct((-end).alias("until"), start, other)).alias("b"),
+    )
+    ends = stretch.select("doc", F.explode(F.array(*(
+        F.struct(*(F.col(f"{side}.{c}").alias(c) for c in ("first_word", "until", "other"))) for side in "ab"
+    ))).alias("p")).select("doc", "p.first_word", (-F.col("p.until")).alias("end_word"), "p.other")
+    earlier = Window.partitionBy("doc").orderBy("first_word", F.desc("end_word"), "other")
+    reached = F.max("end_word").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    own = ends.withColumn("reached", reached).where("reached is null or end_word > reached").drop("reached")
+    silent = passages.groupBy("other").agg(F.min(F.struct("doc", "first_word", "end_word")).alias("p"))
+    silent = silent.join(passages.select(F.col("doc").alias("other")).distinct(), "other", "left_anti")
+    return own.unionByName(silent.select("p.*", "other"))
+
+
 def repeated_passages(
     docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS, similarity: float = SIMILARITY
 ) -> DataFrame:
@@ -362,7 +407,8 @@ def repeated_passages(
     Documents that share a passage always have the same ``group_id``, the smallest id among all those
     connected by shared passages. Not every pair has a row: each row links a document to one that
     stands for several, and every document of a group is in a row, as ``doc_id`` or ``other_id``.
-    Overlapping passages shared with the same document are one. A copy of a whole text has one row,
+    Overlapping passages shared with the same document are one; a passage whose words lie in others
+    of its document may have no row. A copy of a whole text has one row,
     naming the copy with the smallest id, whose own rows hold for it as well. Rows equal in key and
     text are one document; NULL, empty and short texts have no passages; long texts are read whole.
     """
@@ -402,7 +448,7 @@ def repeated_passages(
     texts = saved(members.withColumn("group_id", F.min("id").over(Window.partitionBy("root"))).drop("root"), "passage_texts")
 
     others = texts.select(F.col("doc").alias("other"), F.col("id").alias("other_id"))
-    parts = passages.join(texts, "doc").join(others, "other").select(
+    parts = _fewest(passages, min_words).join(texts, "doc").join(others, "other").select(
         F.col("id").alias("doc_id"), "first_word", "end_word", "other_id", "group_id"
     )
     copies = ids.join(texts, "doc").where(~F.col("doc_id").eqNullSafe(F.col("id"))).select(

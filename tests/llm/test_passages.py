@@ -92,3 +92,32 @@ def test_groups_hold_all_linked_documents(spark):
     group = {i: r.group_id for r in got for i in (r.doc_id, r.other_id)}
     copies = {60: 0, 61: 1, 62: 2, 63: 3, 3: 3}
     assert group == {i: i % 4 for i in range(60) if i % 4 < 3} | copies
+
+
+def test_rows_grow_with_the_texts_not_with_their_pairs(spark):
+    """Made-up texts: runs of one repeated word each, so that every text shares passages with many others."""
+    rng = random.Random(13)
+    common = words(rng, 12)
+
+    def text() -> str:
+        return " ".join(" ".join([word] * rng.randrange(52, 70)) for word in rng.sample(common, 6))
+
+    def rows(n: int) -> list:
+        docs = spark.createDataFrame([(i, text()) for i in range(n)], "doc_id long, text string")
+        return passages.repeated_passages(docs).collect()
+
+    few, many = rows(30), rows(240)
+    assert len(many) <= 1.25 * 8 * len(few)
+    assert {i for r in many for i in (r.doc_id, r.other_id)} == set(range(240))
+    assert {r.group_id for r in many} == {0}
+
+
+def test_a_connected_set_is_linked_once_to_each_newcomer():
+    """Made-up words: 100 texts hold one passage of 50 words, and six others hold it with a word edited each."""
+    around = np.random.default_rng(14).integers(1, 60000, (106, 233)).astype(np.uint16)
+    around[:, 75:125] = around[0, 75:125]
+    around[np.arange(6), [76, 81, 86, 110, 115, 120]] = 60001
+    found = passages._connected(np.zeros(106, np.int64), np.arange(106), passages._runs(around), 92, 46, 0.8)
+    links = [pair for own, other, *_ in found for pair in zip(own.tolist(), other.tolist())]
+    assert {i for pair in links for i in pair} == set(range(106))
+    assert len(links) <= 3 * 106
